@@ -9,13 +9,14 @@ EARTH_RADIUS_KM = 6371.0
 def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
     """Great-circle distance in km: 2R·atan2(√a, √(1−a)); null if a coordinate is null.
 
-    ``a`` is capped at 1 so rounding never takes the square root of a negative number.
+    ``a`` is capped at 1 (keeping nulls) so rounding never takes the square root of a
+    negative number.
     """
     dlat = F.radians(lat2 - lat1)
     dlon = F.radians(lon2 - lon1)
     a = (F.pow(F.sin(dlat / 2), 2)
          + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.pow(F.sin(dlon / 2), 2))
-    a = F.least(a, F.lit(1.0))
+    a = F.when(a > 1.0, F.lit(1.0)).otherwise(a)
     return F.lit(2 * EARTH_RADIUS_KM) * F.atan2(F.sqrt(a), F.sqrt(F.lit(1.0) - a))
 
 

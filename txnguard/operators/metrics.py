@@ -178,10 +178,10 @@ def _curve_from_points(points: DataFrame) -> DataFrame:
     tp0 = tp - F.col("_pos")
     fp0 = fp - F.col("_neg")
     P, N = F.col("P").cast("double"), F.col("N").cast("double")
-    recall, recall0 = tp / P, tp0 / P
-    precision = tp / (tp + fp)
-    precision0 = F.when(tp0 + fp0 > 0, tp0 / (tp0 + fp0)).otherwise(precision)
-    roc = (fp - fp0) / N * (tp + tp0) / (2.0 * P)
+    recall, recall0 = F.try_divide(tp, P), F.try_divide(tp0, P)
+    precision = F.try_divide(tp, tp + fp)
+    precision0 = F.when(tp0 + fp0 > 0, F.try_divide(tp0, tp0 + fp0)).otherwise(precision)
+    roc = F.try_divide(fp - fp0, N) * F.try_divide(tp + tp0, 2.0 * P)
     pr = (recall - recall0) * (precision + precision0) / 2.0
     ap = (recall - recall0) * precision
     parts = cum.select("model", "P", "N", roc.alias("_roc"), pr.alias("_pr"), ap.alias("_ap"))

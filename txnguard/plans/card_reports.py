@@ -147,10 +147,10 @@ def card_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 _DUCK_CARD_TIME = ("CASE WHEN regexp_full_match(trans_date_trans_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
                    "THEN try_strptime(trans_date_trans_time, '%Y-%m-%d %H:%M:%S') END")
 _DUCK_DOB = "CASE WHEN regexp_full_match(dob, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(dob, '%Y-%m-%d')::DATE END"
-_DUCK_DIST = """2 * 6371.0 * atan2(sqrt(least(pow(sin(radians(merch_lat - lat) / 2), 2)
-      + cos(radians(lat)) * cos(radians(merch_lat)) * pow(sin(radians(merch_long - long) / 2), 2), 1.0)),
-    sqrt(1 - least(pow(sin(radians(merch_lat - lat) / 2), 2)
-      + cos(radians(lat)) * cos(radians(merch_lat)) * pow(sin(radians(merch_long - long) / 2), 2), 1.0)))"""
+_DUCK_A = ("(pow(sin(radians(merch_lat - lat) / 2), 2)"
+           " + cos(radians(lat)) * cos(radians(merch_lat)) * pow(sin(radians(merch_long - long) / 2), 2))")
+_DUCK_CAPPED_A = f"(CASE WHEN {_DUCK_A} > 1 THEN 1.0 ELSE {_DUCK_A} END)"
+_DUCK_DIST = f"2 * 6371.0 * atan2(sqrt({_DUCK_CAPPED_A}), sqrt(1 - {_DUCK_CAPPED_A}))"
 
 CARD_FEATURES_SQL = f"""
 WITH b AS (SELECT *, {_DUCK_CARD_TIME} AS t, {_DUCK_DOB} AS d FROM card_transactions)
