@@ -25,7 +25,7 @@ from txnguard.operators.encoding import (
     FEATURES, as_arrays, category_keys, compact_feature_names, fit_compact_preprocessor,
 )
 from txnguard.operators.metrics import confusion_counts, curve_areas, rates
-from txnguard.operators.training import fraud_probability
+from txnguard.operators.training import fraud_probability, without_summary
 from txnguard.plans.compact_data import read_events
 from txnguard.schemas import CARD_TRANSACTION
 from txnguard.session import artifact_dir, run_dir
@@ -95,7 +95,8 @@ def train_compact_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     weighted = sampling.with_balanced_weight(events, LABEL).withColumn(LABEL, F.col(LABEL).cast("double"))
     split = sampling.random_split(weighted).checkpoint()
     train, test = split.filter("split = 'train'"), split.filter("split = 'test'")
-    model = compact_forest_pipeline().fit(train)
+    fitted = compact_forest_pipeline().fit(train)
+    model = PipelineModel(stages=[*fitted.stages[:-1], without_summary(fitted.stages[-1])])
     path = run_dir(spark, "compact_forest")
     model.write().overwrite().save(path)
     scored = model.transform(test).withColumn("score", fraud_probability("probability")) \
