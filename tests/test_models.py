@@ -84,3 +84,19 @@ def test_bundle_features_hold_no_identifiers(spark, sf0001):
     names = card_feature_names(fit_card_preprocessor(feats))
     for banned in ("is_fraud", "trans_num", "cc_num", "first", "last", "row_index", "unix_time"):
         assert banned not in names
+
+
+def test_compact_vector_width_and_unseen_values(spark, sf001):
+    from pyspark.ml.functions import vector_to_array
+    from txnguard.operators.compact_features import event_compact_features
+    from txnguard.operators.encoding import fit_compact_preprocessor
+    from txnguard.plans import compact_models
+    from txnguard.plans.compact_data import read_events
+    events = event_compact_features(read_events(spark, sf001))
+    k = events.select("merchant_category").distinct().count() + events.select("amount_bucket").distinct().count()
+    widths = {len(r.features) for r in compact_models.compact_preprocess_vectors(spark, sf001).collect()}
+    assert widths == {6 + k}
+    model = fit_compact_preprocessor(events)
+    unseen = events.limit(1).withColumn("merchant_category", F.lit("never seen")).withColumn("amount_bucket", F.lit("?"))
+    slots = model.transform(unseen).select(vector_to_array("features")).first()[0]
+    assert slots[6:] == [0.0] * k

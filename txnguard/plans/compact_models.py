@@ -191,7 +191,7 @@ def train_compact_boosted_events(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def _card_compact(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    cols = read_table(spark, tables_dir, name, schema=CARD_TRANSACTION, columns=["row_index", *CARD_COMPACT_SOURCE])
+    cols = read_table(spark, tables_dir, name, schema=CARD_TRANSACTION, columns=CARD_COMPACT_SOURCE)
     return card_compact_features(cols)
 
 
