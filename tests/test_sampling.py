@@ -91,3 +91,21 @@ def test_positive_weight_preset(spark):
     assert row.scale_pos_weight == 3.0 and row.capped_weight == 3.0
     assert sampling.positive_class_weight(df).first().scale_pos_weight is None
     assert round(1289169 / 7506, 4) == 171.7518
+
+
+def test_hot_copies_are_counted_exactly(spark):
+    # Made-up table where one row is repeated across a third of all rows.
+    hot = [(0, "hot", 1.0, 0)] * 3000
+    rest = [(i, f"t{i}", float(i), 1 if i % 50 == 0 else 0) for i in range(1, 6001)]
+    df = spark.createDataFrame(hot + rest, "row_index long, trans_num string, amt double, is_fraud int")
+    legit = sum(1 for r in hot + rest if r[3] == 0)
+    out = sampling.undersample_majority(df, cap=4000)
+    assert out.filter("is_fraud = 0").count() == 4000
+    assert out.filter("is_fraud = 1").count() == len(hot + rest) - legit
+    picked_hot = out.filter("trans_num = 'hot'").count()
+    assert 0 <= picked_hot <= 3000
+    positions = [r.position for r in sampling.shuffle_rows(df).select("position").collect()]
+    assert sorted(positions) == list(range(1, len(hot + rest) + 1))
+    split = sampling.stratified_split(df)
+    tests = split.filter("split = 'test' AND is_fraud = 0").count()
+    assert abs(tests - 0.2 * legit) <= 1

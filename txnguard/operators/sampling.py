@@ -99,6 +99,24 @@ def _with_keys(df: DataFrame, seed: int):
             .withColumn("_b", F.shiftright(F.col("_h"), 64 - BUCKET_BITS)))
 
 
+def _ranked_copies(rows: DataFrame, partition: list[str], columns: list[str]) -> DataFrame:
+    """Distinct rows with their copy count ``_c`` and ``_before``: copies ranked ahead of them.
+
+    Exact copies share a draw, so grouping by content first turns any number of copies
+    into one row (partial aggregation collapses them before the shuffle); the window then
+    ranks distinct rows only, which keeps even a row repeated across a third of the
+    table out of a single task.
+    """
+    distinct = rows.groupBy(*partition, "_h", "_t", *columns).agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy(*partition).orderBy("_h", "_t").rowsBetween(Window.unboundedPreceding, -1)
+    return distinct.withColumn("_before", F.coalesce(F.sum("_c").over(w), F.lit(0)))
+
+
+def _expand(ranked: DataFrame, columns: list[str], flags: "Column", out: str) -> DataFrame:
+    """One output row per copy, carrying the per-copy value of ``flags`` (an array)."""
+    return ranked.select(*[F.col(f"`{c}`") for c in columns], F.explode(flags).alias(out))
+
+
 def select_smallest(df: DataFrame, quota: DataFrame | int, group: str | None = None,
                     seed: int = DEFAULT_SEED, out: str = "selected") -> DataFrame:
     """Mark, within each group, the ``quota`` rows with the smallest seeded draw.
@@ -107,6 +125,7 @@ def select_smallest(df: DataFrame, quota: DataFrame | int, group: str | None = N
     of a row share a draw and are picked as often as the quota reaches them. The output
     is the input plus a boolean ``out``; no row is dropped.
     """
+    columns = df.columns
     keyed = _with_keys(df, seed)
     gcols = [group] if group else []
     counts = keyed.groupBy(*gcols, "_b").agg(F.count(F.lit(1)).alias("_c"))
@@ -121,11 +140,14 @@ def select_smallest(df: DataFrame, quota: DataFrame | int, group: str | None = N
               .select(*gcols, "_b", "_need", "_all"))
     tagged = keyed.join(F.broadcast(status), on=[*gcols, "_b"], how="inner")
     boundary = (F.col("_need") > 0) & ~F.col("_all")
-    rest = tagged.filter(~boundary).withColumn(out, F.col("_all") & (F.col("_need") > 0))
-    rank = Window.partitionBy(*gcols, "_b").orderBy("_h", "_t")
-    edge = (tagged.filter(boundary)
-            .withColumn(out, F.row_number().over(rank) <= F.col("_need")))
-    return (rest.unionByName(edge).drop("_h", "_t", "_b", "_need", "_all"))
+    rest = tagged.filter(~boundary).select(*[F.col(f"`{c}`") for c in columns],
+                                           (F.col("_all") & (F.col("_need") > 0)).alias(out))
+    edge_cols = [c for c in columns if c not in gcols]
+    ranked = _ranked_copies(tagged.filter(boundary), [*gcols, "_b", "_need"], edge_cols)
+    take = F.least(F.col("_c"), F.greatest(F.col("_need") - F.col("_before"), F.lit(0))).cast("int")
+    flags = F.concat(F.array_repeat(F.lit(True), take), F.array_repeat(F.lit(False), F.col("_c").cast("int") - take))
+    edge = _expand(ranked, columns, flags, out)
+    return rest.unionByName(edge)
 
 
 def stratified_split(df: DataFrame, label: str = "is_fraud", test_fraction: float = 0.2,
@@ -154,15 +176,16 @@ def sample_rows(df: DataFrame, n: int = 50000, seed: int = DEFAULT_SEED) -> Data
 def shuffle_rows(df: DataFrame, seed: int = DEFAULT_SEED, out: str = "position") -> DataFrame:
     """Positions 1..n forming a seeded random permutation of the rows.
 
-    Rows are ranked by draw within ordered buckets, and each bucket's offset comes from
-    a broadcast cumulative count, so no single task sorts the whole table.
+    Distinct rows are ranked by draw within ordered buckets, and each bucket's offset
+    comes from a broadcast cumulative count, so no single task sorts the whole table;
+    copies of a row take consecutive positions.
     """
+    columns = df.columns
     keyed = _with_keys(df, seed)
-    counts = keyed.groupBy("_b").agg(F.count(F.lit(1)).alias("_c"))
+    counts = keyed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_b", F.coalesce(F.sum("_c").over(w), F.lit(0)).alias("_off"))
-    rank = Window.partitionBy("_b").orderBy("_h", "_t")
-    ranked = keyed.withColumn("_r", F.row_number().over(rank))
-    return (ranked.join(F.broadcast(offsets), "_b")
-            .withColumn(out, (F.col("_off") + F.col("_r")).cast("long"))
-            .drop("_h", "_t", "_b", "_r", "_off"))
+    offsets = counts.select("_b", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
+    ranked = _ranked_copies(keyed, ["_b"], columns).join(F.broadcast(offsets), "_b")
+    first = F.col("_off") + F.col("_before") + 1
+    positions = F.sequence(first, first + F.col("_c") - 1)
+    return _expand(ranked, columns, positions, out).select(F.col(out).cast("long").alias(out), *columns)
