@@ -132,9 +132,12 @@ def best_thresholds(sweep: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- curve areas
 
 def _score_cuts(df: DataFrame, scores: dict[str, str], points: int) -> dict[str, list[float]]:
-    """Approximate quantile cut points of each model's finite scores (bounded: ``points``)."""
+    """Approximate quantile cut points of each model's finite scores (bounded: ``points``).
+
+    Rank error about 1/(2·points) is enough for ranges of about equal size.
+    """
     fractions = [i / points for i in range(points)]
-    aggs = [F.percentile_approx(F.when(finite(F.col(c)), F.col(c)), fractions, 10 * points).alias(m)
+    aggs = [F.percentile_approx(F.when(finite(F.col(c)), F.col(c)), fractions, 2 * points).alias(m)
             for m, c in scores.items()]
     row = df.agg(*aggs).first()
     return {m: sorted(set(row[m] or [])) for m in scores}
@@ -204,7 +207,17 @@ def _with_all_models(result: DataFrame, models: list[str], spark) -> DataFrame:
                           "average_precision": 0.0})
 
 
-def curve_areas(df: DataFrame, scores: dict[str, str], label: str, buckets: int = 1024) -> DataFrame:
+ROWS_PER_RANGE = 50000
+MIN_RANGES = 8
+
+
+def _range_count(rows: DataFrame, most: int) -> int:
+    """Score ranges for the cumulative sums: about one per 50,000 rows, 8 to ``most``."""
+    n = rows.count()
+    return max(MIN_RANGES, min(most, n // ROWS_PER_RANGE))
+
+
+def curve_areas(df: DataFrame, scores: dict[str, str], label: str, buckets: int = 4096) -> DataFrame:
     """Exact ROC area, trapezoid PR area and average precision per model.
 
     Rows need a label and a finite score. Distinct scores s_1 > ... > s_m give the curve
@@ -212,7 +225,7 @@ def curve_areas(df: DataFrame, scores: dict[str, str], label: str, buckets: int
     (0, precision_1). When a class is missing the three areas are 0.0.
     """
     rows = df.filter(F.col(label).isNotNull())
-    cuts = _score_cuts(rows, scores, buckets)
+    cuts = _score_cuts(rows, scores, _range_count(rows, buckets))
     binned = _bucketize(rows, scores, cuts)
     parts = [F.struct(F.lit(m).alias("model"), F.col(c).alias("_key"), F.col(f"_bin_{m}").alias("_bin"))
              for m, c in scores.items()]
