@@ -100,3 +100,22 @@ def test_compact_vector_width_and_unseen_values(spark, sf001):
     unseen = events.limit(1).withColumn("merchant_category", F.lit("never seen")).withColumn("amount_bucket", F.lit("?"))
     slots = model.transform(unseen).select(vector_to_array("features")).first()[0]
     assert slots[6:] == [0.0] * k
+
+
+def test_ledger_preparation_audit_laws(spark, sf001):
+    from txnguard.plans.ledger_jobs import ledger_preparation_audit
+    rows = ledger_preparation_audit(spark, sf001).collect()
+    kept = spark.read.parquet(f"{sf001}/ledger_transfers.parquet").filter("type IN ('TRANSFER', 'CASH_OUT')").count()
+    splits = {r.item: r for r in rows if r.section == "split"}
+    assert set(splits) == {"train", "test"} and sum(r.rows for r in splits.values()) == kept
+    assert sum(r.rows for r in rows if r.section == "weight") == kept
+    assert all(abs(r.value) < 1e-9 for r in rows if r.section == "scaled_mean")
+
+
+def test_scored_log_lines(spark):
+    from txnguard.streaming.alerts import scored_log_lines
+    # A made-up scored event.
+    df = spark.createDataFrame([("t1", 12.345, "food", 0.91234, True)],
+                               "transaction_id string, amount double, merchant_category string, "
+                               "fraud_probability double, flagged_fraud boolean")
+    assert scored_log_lines(df).first().line == "[compact_boosted] [FRAUD] t1 — $12.35 [food] Prob: 0.9123"

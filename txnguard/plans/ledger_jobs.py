@@ -113,3 +113,30 @@ def ledger_prepare(spark: SparkSession, tables_dir: str) -> DataFrame:
     means = result.agg(*[F.avg(c).alias(c) for c in LEDGER_SCALED]).first().asDict()
     log.info("ledger_prepare: means after scaling %s", means)
     return result.select(*LEDGER_OUTPUT)
+
+
+def preparation_audit(prepared: DataFrame) -> DataFrame:
+    """(section, item, rows, value) checks of a prepared ledger, from one pass.
+
+    split: rows and fraud percentage per part (stratification keeps them equal);
+    weight: rows per class weight; scaled_mean: the mean of each standardised column,
+    which is about 0 over both parts together.
+    """
+    splits = prepared.groupBy("split").agg(F.count(F.lit(1)).alias("rows"),
+                                           (100.0 * F.avg("isFraud")).alias("value"))
+    weights = prepared.groupBy("classWeight").agg(F.count(F.lit(1)).alias("rows"))
+    means = prepared.agg(F.count(F.lit(1)).alias("rows"), *[F.avg(c).alias(c) for c in LEDGER_SCALED])
+    mean_rows = means.select("rows", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("item"), F.col(c).alias("value")) for c in LEDGER_SCALED])).alias("_m"))
+    return (splits.select(F.lit("split").alias("section"), F.col("split").alias("item"), "rows", "value")
+            .unionByName(weights.select(F.lit("weight").alias("section"),
+                                        F.format_number("classWeight", 6).alias("item"), "rows",
+                                        F.col("classWeight").alias("value")))
+            .unionByName(mean_rows.select(F.lit("scaled_mean").alias("section"), "_m.item", "rows",
+                                          "_m.value")))
+
+
+def ledger_preparation_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and fraud share per split, rows per class weight and means after scaling."""
+    prepared = prepare_ledger(_ledger(spark, tables_dir)).checkpoint()
+    return preparation_audit(prepared)

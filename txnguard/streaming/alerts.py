@@ -23,6 +23,8 @@ MODEL_ALERT_COLUMNS = [
     "flagged_fraud", "scored_by",
 ]
 SCORED_BY = "compact_boosted"
+# Log line of one scored event: scorer, status, id, amount (2 places), category, probability (4 places).
+SCORED_LINE_TEMPLATE = "[%s] %s %s — $%.2f [%s] Prob: %.4f"
 
 
 def enrich_events(events: DataFrame) -> DataFrame:
@@ -65,3 +67,11 @@ def model_alerts(records: DataFrame, model: PipelineModel, scored_by: str = SCOR
             .withColumn("flagged_fraud", F.lit(True))
             .withColumn("scored_by", F.lit(scored_by))
             .select(*MODEL_ALERT_COLUMNS))
+
+
+def scored_log_lines(scored: DataFrame, scorer: str = SCORED_BY) -> DataFrame:
+    """One log line per scored event, ``[FRAUD]`` or ``[LEGIT]`` by its flag."""
+    status = F.when(F.col("flagged_fraud"), "[FRAUD]").otherwise("[LEGIT]")
+    return scored.select(F.format_string(
+        SCORED_LINE_TEMPLATE, F.lit(scorer), status, F.col("transaction_id"), F.col("amount"),
+        F.col("merchant_category"), F.col("fraud_probability")).alias("line"))
