@@ -28,7 +28,7 @@ from txnguard.operators.metrics import confusion_counts, curve_areas, rates
 from txnguard.operators.training import fraud_probability, without_summary
 from txnguard.plans.compact_data import read_events
 from txnguard.schemas import CARD_TRANSACTION
-from txnguard.session import artifact_dir, run_dir
+from txnguard.session import artifact_dir, cut_lineage, run_dir
 from txnguard.sources.bundles import (
     complete, input_fingerprint, mark_complete, read_metadata, write_metadata,
 )
@@ -93,7 +93,7 @@ def train_compact_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = _labelled_events(spark, tables_dir)
     _require_fraud(events, "train_compact_forest")
     weighted = sampling.with_balanced_weight(events, LABEL).withColumn(LABEL, F.col(LABEL).cast("double"))
-    split = sampling.random_split(weighted).checkpoint()
+    split = cut_lineage(sampling.random_split(weighted))
     train, test = split.filter("split = 'train'"), split.filter("split = 'test'")
     fitted = compact_forest_pipeline().fit(train)
     model = PipelineModel(stages=[*fitted.stages[:-1], without_summary(fitted.stages[-1])])
@@ -148,7 +148,7 @@ def fit_events_boosted(spark: SparkSession, tables_dir: str) -> tuple[PipelineMo
     """Fit the boosted model on nested events; returns (model, test rows, saved path)."""
     events = _labelled_events(spark, tables_dir)
     _require_fraud(events, "train_compact_boosted_events")
-    split = sampling.stratified_split(events, label=LABEL).checkpoint()
+    split = cut_lineage(sampling.stratified_split(events, label=LABEL))
     train, test = split.filter("split = 'train'"), split.filter("split = 'test'")
     weighted = _scaled_positive_weight(train, cap=None)
     model = _boosted_pipeline(weighted, EVENTS_BOOSTED, "weight")
@@ -179,15 +179,20 @@ def events_boosted_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
 
 
 def train_compact_boosted_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit and save the boosted nested-event model; test counts, rates, areas, top features."""
+    """Fit and save the boosted nested-event model; test counts, rates, areas, top features.
+
+    The model is saved where the model-alert stream looks for it.
+    """
     model, test, _ = fit_events_boosted(spark, tables_dir)
-    path = run_dir(spark, "compact_boosted_events")
+    key = input_fingerprint(spark, [table_path(tables_dir, "compact_events")], {"v": COMPACT_MODEL_VERSION})
+    path = artifact_dir(spark, "compact_boosted_events", key)
     model.write().overwrite().save(f"{path}/model")
     report = _test_report(model, test)
     top = [n for n, _ in ranked_importances(model)[:5]]
-    out = report.withColumn("top_features", F.array(*[F.lit(n) for n in top]))
-    _write_summary(spark, path, EVENTS_BOOSTED, out.drop("top_features").first().asDict(), model)
-    return out
+    stored = report.first().asDict()
+    _write_summary(spark, path, EVENTS_BOOSTED, stored, model)
+    mark_complete(spark, path)
+    return spark.createDataFrame([stored], report.schema).withColumn("top_features", F.array(*[F.lit(n) for n in top]))
 
 
 def _card_compact(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -198,7 +203,7 @@ def _card_compact(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def fit_undersampled_boosted(spark: SparkSession, tables_dir: str):
     """Fit the boosted model on all fraud plus a capped legit sample of the card file."""
     feats = _card_compact(spark, tables_dir, "card_transactions")
-    sample = sampling.undersample_majority(feats, cap=120000, label=LABEL).checkpoint()
+    sample = cut_lineage(sampling.undersample_majority(feats, cap=120000, label=LABEL))
     counts = _require_fraud(sample, "train_compact_boosted_undersampled")
     split = sampling.stratified_split(sample, label=LABEL)
     train = split.filter("split = 'train'")

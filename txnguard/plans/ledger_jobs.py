@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from txnguard.operators import sampling
 from txnguard.operators.ledger import balance_features, keep_modelled_types, type_code
 from txnguard.schemas import LEDGER_TRANSFER
-from txnguard.session import run_dir
+from txnguard.session import cut_lineage, run_dir
 from txnguard.sources.tables import read_table
 
 log = logging.getLogger("txnguard")
@@ -138,5 +138,5 @@ def preparation_audit(prepared: DataFrame) -> DataFrame:
 
 def ledger_preparation_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and fraud share per split, rows per class weight and means after scaling."""
-    prepared = prepare_ledger(_ledger(spark, tables_dir)).checkpoint()
+    prepared = cut_lineage(prepare_ledger(_ledger(spark, tables_dir)))
     return preparation_audit(prepared)

@@ -81,3 +81,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and continue from the stored copy.
+
+    A lost executor then recomputes from the stored rows instead of the whole plan.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
