@@ -140,3 +140,32 @@ def ledger_preparation_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and fraud share per split, rows per class weight and means after scaling."""
     prepared = cut_lineage(prepare_ledger(_ledger(spark, tables_dir)))
     return preparation_audit(prepared)
+
+
+_DUCK_SCALED = ", ".join(
+    f"(k.{c} - (SELECT avg({c}) FROM kept)) / coalesce(nullif((SELECT stddev_pop({c}) FROM kept), 0), 1) AS {c}"
+    for c in ["amount", "oldbalanceOrg", "newbalanceOrig", "oldbalanceDest", "newbalanceDest"])
+
+LEDGER_PREPARATION_AUDIT_SQL = f"""
+WITH kept AS (SELECT *, oldbalanceOrg - newbalanceOrig AS balance_diff_orig,
+                        newbalanceDest - oldbalanceDest AS balance_diff_dest
+              FROM ledger_transfers WHERE type IN ('TRANSFER', 'CASH_OUT')),
+scaled AS (SELECT k.isFraud, {_DUCK_SCALED},
+             (k.balance_diff_orig - (SELECT avg(balance_diff_orig) FROM kept))
+               / coalesce(nullif((SELECT stddev_pop(balance_diff_orig) FROM kept), 0), 1) AS balance_diff_orig,
+             (k.balance_diff_dest - (SELECT avg(balance_diff_dest) FROM kept))
+               / coalesce(nullif((SELECT stddev_pop(balance_diff_dest) FROM kept), 0), 1) AS balance_diff_dest
+           FROM kept k),
+labels AS (SELECT isFraud, count(*) AS c, round(count(*) * 0.2) AS t FROM kept GROUP BY isFraud),
+parts AS (SELECT 'test' AS item, sum(t) AS rows, sum(t * isFraud) AS fraud FROM labels
+          UNION ALL SELECT 'train', sum(c - t), sum((c - t) * isFraud) FROM labels),
+weights AS (SELECT CASE WHEN isFraud = 1 THEN (SELECT count(*) FROM kept) / (2.0 * greatest(
+                      (SELECT count(*) FROM kept WHERE isFraud = 1), 1)) ELSE 1.0 END AS w FROM kept)
+SELECT 'split' AS section, item, rows::BIGINT AS rows, 100.0 * fraud / rows AS value FROM parts
+UNION ALL SELECT 'weight', format('{{:,.6f}}', w), count(*), w FROM weights GROUP BY w
+UNION ALL SELECT 'scaled_mean', m.item, (SELECT count(*) FROM kept), m.value FROM (
+  SELECT unnest(['amount', 'oldbalanceOrg', 'newbalanceOrig', 'oldbalanceDest', 'newbalanceDest',
+                 'balance_diff_orig', 'balance_diff_dest']) AS item,
+         unnest([avg(amount), avg(oldbalanceOrg), avg(newbalanceOrig), avg(oldbalanceDest), avg(newbalanceDest),
+                 avg(balance_diff_orig), avg(balance_diff_dest)]) AS value FROM scaled) m
+"""
