@@ -113,3 +113,25 @@ def test_confusion_counts_by_group(spark):
     df = spark.createDataFrame([("a", 1, 1), ("a", 0, 1), ("b", 0, 0), ("b", 1, 0)], "g string, y int, p int")
     got = {r.g: (r.tp, r.fp, r.tn, r.fn) for r in confusion_counts(df, {"m": "p"}, "y", ["g"]).collect()}
     assert got == {"a": (1, 1, 0, 0), "b": (0, 0, 1, 1)}
+
+
+def test_score_drift_laws(spark):
+    from txnguard.operators.metrics import score_drift
+    rng = random.Random(5)
+    # Made-up scores: the recent rows of model "b" are shifted upward, those of "a" are not.
+    rows = [(rng.random(), rng.random(), False) for _ in range(4000)]
+    rows += [(rng.random(), min(1.0, rng.random() + 0.4), True) for _ in range(2000)]
+    df = spark.createDataFrame(rows, "a double, b double, recent boolean")
+    out = score_drift(df, {"a": "a", "b": "b"}, "recent").collect()
+    psi = {r.model: r.psi for r in out}
+    assert psi["a"] < 0.05 < 0.5 < psi["b"]
+    for m in ("a", "b"):
+        assert abs(sum(r.baseline_share for r in out if r.model == m) - 1) < 1e-9
+        assert abs(sum(r.recent_share for r in out if r.model == m) - 1) < 1e-9
+    assert all(r.psi_part >= 0 for r in out)
+
+
+def test_model_score_drift_runs_on_the_log(spark, sf001):
+    from txnguard.plans.prediction_reports import model_score_drift
+    out = model_score_drift(spark, sf001).collect()
+    assert {r.model for r in out} == {"lr", "rf", "xgb"}

@@ -263,3 +263,40 @@ def binned_curve_areas(df: DataFrame, scores: dict[str, str], label: str, bins:
         .withColumn("_bin", F.lit(0)))
     result = _with_all_models(_curve_from_points(points), list(scores), df.sparkSession)
     return result.select("model", "roc_auc", "pr_auc")
+
+
+# Share used in place of an empty bin in the stability index, so the log stays finite.
+PSI_FLOOR = 1e-4
+
+
+def score_drift(df: DataFrame, scores: dict[str, str], recent: str, bins: int = 10) -> DataFrame:
+    """Population stability of each model's scores: recent rows against the baseline rows.
+
+    Bins are the baseline's score deciles (``bins`` quantile ranges, cut points from one
+    aggregate). Per (model, bin): baseline and recent row shares, and the bin's part
+    (r − b)·ln(r / b) of the index, with empty shares floored at 1e-4; ``psi`` is the sum
+    over the model's bins. Non-finite scores are left out.
+    """
+    base = df.filter(~F.col(recent))
+    fractions = [i / bins for i in range(1, bins)]
+    row = base.agg(*[F.percentile_approx(F.when(finite(F.col(c)), F.col(c)), fractions, 100 * bins).alias(m)
+                     for m, c in scores.items()]).first()
+    cuts = {m: sorted(set(row[m] or [])) for m in scores}
+    binned = _bucketize(df, scores, cuts)
+    parts = [F.struct(F.lit(m).alias("model"), F.col(c).alias("_s"), F.col(f"_bin_{m}").cast("int").alias("bin"))
+             for m, c in scores.items()]
+    long = (binned.select(F.col(recent).alias("_r"), F.explode(F.array(*parts)).alias("_m"))
+            .select("_r", "_m.*").filter(finite(F.col("_s"))))
+    counts = long.groupBy("model", "bin").agg(F.count_if(~F.col("_r")).alias("baseline_rows"),
+                                              F.count_if(F.col("_r")).alias("recent_rows"))
+    per_model = Window.partitionBy("model")
+    b = F.try_divide(F.col("baseline_rows"), F.sum("baseline_rows").over(per_model))
+    r = F.try_divide(F.col("recent_rows"), F.sum("recent_rows").over(per_model))
+    shares = counts.withColumns({"baseline_share": b, "recent_share": r})
+    fb = F.greatest(F.col("baseline_share"), F.lit(PSI_FLOOR))
+    fr = F.greatest(F.col("recent_share"), F.lit(PSI_FLOOR))
+    part = (fr - fb) * F.log(fr / fb)
+    return (shares.withColumn("psi_part", part)
+            .withColumn("psi", F.sum("psi_part").over(per_model))
+            .select("model", "bin", "baseline_rows", "recent_rows", "baseline_share", "recent_share",
+                    "psi_part", "psi"))

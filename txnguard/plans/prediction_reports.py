@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from txnguard.operators.metrics import (
     THRESHOLD_GRID, best_thresholds, binned_curve_areas, confusion_counts, curve_areas,
-    prediction_at, rates, sweep_rates, threshold_grid_counts,
+    prediction_at, rates, score_drift, sweep_rates, threshold_grid_counts,
 )
 from txnguard.operators.monitoring import (
     MODELS, PREDICTIONS, SCORES, agreement_counts, agreement_label, any_flagged, batch_flags,
@@ -387,3 +387,16 @@ SELECT transaction_id, batch_id, amt, category, actual_is_fraud, lr_score, rf_sc
   lr_prediction, rf_prediction, xgb_prediction, (SELECT count(*) FROM c) AS total
 FROM h
 """
+
+
+def model_score_drift(spark: SparkSession, tables_dir: str, batches: int = 5, bins: int = 10) -> DataFrame:
+    """Score drift of each model: the newest ``batches`` batches against all earlier ones.
+
+    A population stability index over the earlier batches' score deciles; labels are not
+    needed, so drift shows before outcomes arrive.
+    """
+    df = _log(spark, tables_dir)
+    top = df.select("batch_id").distinct().orderBy(F.col("batch_id").desc()).limit(batches)
+    marked = df.join(F.broadcast(top.withColumn("_recent", F.lit(True))), "batch_id", "left") \
+        .withColumn("_recent", F.coalesce(F.col("_recent"), F.lit(False)))
+    return score_drift(marked, SCORES, "_recent", bins=bins)
