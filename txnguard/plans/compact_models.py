@@ -29,10 +29,8 @@ from txnguard.operators.training import fraud_probability, without_summary
 from txnguard.plans.compact_data import read_events
 from txnguard.schemas import CARD_TRANSACTION
 from txnguard.session import artifact_dir, cut_lineage, run_dir
-from txnguard.sources.bundles import (
-    complete, input_fingerprint, mark_complete, read_metadata, write_metadata,
-)
-from txnguard.sources.tables import read_table, table_path
+from txnguard.sources.bundles import complete, input_fingerprint, mark_complete, write_metadata
+from txnguard.sources.tables import load_dataset, read_table, table_path
 
 log = logging.getLogger("txnguard")
 
@@ -258,7 +256,6 @@ def score_external_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score an outside table with the undersampled model after resolving its columns."""
     model, _ = undersampled_model(spark, tables_dir)
     source = table_path(tables_dir, "foreign_transactions")
-    from txnguard.sources.tables import load_dataset
     raw = load_dataset(spark, source)
     feats = foreign_compact_features(raw, key="TxnRef").withColumn("_pos", F.monotonically_increasing_id())
     t0 = time.time()
