@@ -28,8 +28,8 @@ from txnguard.operators.metrics import confusion_counts, curve_areas, rates
 from txnguard.operators.training import fraud_probability, without_summary
 from txnguard.plans.compact_data import read_events
 from txnguard.schemas import CARD_TRANSACTION
-from txnguard.session import artifact_dir, cut_lineage, run_dir
-from txnguard.sources.bundles import complete, input_fingerprint, mark_complete, write_metadata
+from txnguard.session import cut_lineage, find_artifact, new_artifact_dir, run_dir
+from txnguard.sources.bundles import input_fingerprint, mark_complete, write_metadata
 from txnguard.sources.tables import load_dataset, read_table, table_path
 
 log = logging.getLogger("txnguard")
@@ -96,7 +96,7 @@ def train_compact_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     fitted = compact_forest_pipeline().fit(train)
     model = PipelineModel(stages=[*fitted.stages[:-1], without_summary(fitted.stages[-1])])
     path = run_dir(spark, "compact_forest")
-    model.write().overwrite().save(path)
+    model.write().save(path)
     scored = model.transform(test).withColumn("score", fraud_probability("probability")) \
         .withColumn("pred", F.col("prediction").cast("int"))
     counts = rates(confusion_counts(scored, {"forest": "pred"}, LABEL), digits=None)
@@ -166,10 +166,11 @@ def _scaled_positive_weight(df: DataFrame, cap: float | None) -> DataFrame:
 def events_boosted_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
     """The saved boosted model of nested events, fitted when not yet saved for these inputs."""
     key = input_fingerprint(spark, [table_path(tables_dir, "compact_events")], {"v": COMPACT_MODEL_VERSION})
-    path = artifact_dir(spark, "compact_boosted_events", key)
-    if not complete(spark, path):
+    path = find_artifact(spark, "compact_boosted_events", key)
+    if path is None:
+        path = new_artifact_dir(spark, "compact_boosted_events", key)
         model, test, _ = fit_events_boosted(spark, tables_dir)
-        model.write().overwrite().save(f"{path}/model")
+        model.write().save(f"{path}/model")
         report = _test_report(model, test).first().asDict()
         _write_summary(spark, path, EVENTS_BOOSTED, report, model)
         mark_complete(spark, path)
@@ -183,8 +184,8 @@ def train_compact_boosted_events(spark: SparkSession, tables_dir: str) -> DataFr
     """
     model, test, _ = fit_events_boosted(spark, tables_dir)
     key = input_fingerprint(spark, [table_path(tables_dir, "compact_events")], {"v": COMPACT_MODEL_VERSION})
-    path = artifact_dir(spark, "compact_boosted_events", key)
-    model.write().overwrite().save(f"{path}/model")
+    path = new_artifact_dir(spark, "compact_boosted_events", key)
+    model.write().save(f"{path}/model")
     report = _test_report(model, test)
     top = [n for n, _ in ranked_importances(model)[:5]]
     stored = report.first().asDict()
@@ -212,8 +213,9 @@ def fit_undersampled_boosted(spark: SparkSession, tables_dir: str):
 def undersampled_model(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, str]:
     """The saved undersampled boosted model, fitted when not yet saved for these inputs."""
     key = input_fingerprint(spark, [table_path(tables_dir, "card_transactions")], {"v": COMPACT_MODEL_VERSION})
-    path = artifact_dir(spark, "compact_boosted_undersampled", key)
-    if not complete(spark, path):
+    path = find_artifact(spark, "compact_boosted_undersampled", key)
+    if path is None:
+        path = new_artifact_dir(spark, "compact_boosted_undersampled", key)
         _save_undersampled(spark, tables_dir, path)
     return PipelineModel.load(f"{path}/model"), path
 
@@ -222,7 +224,7 @@ def _save_undersampled(spark: SparkSession, tables_dir: str, path: str) -> DataF
     t0 = time.time()
     model, counts = fit_undersampled_boosted(spark, tables_dir)
     train_seconds = time.time() - t0
-    model.write().overwrite().save(f"{path}/model")
+    model.write().save(f"{path}/model")
     test = sampling.sample_rows(_card_compact(spark, tables_dir, "card_holdout"), n=50000)
     report = _test_report(model, test).withColumn("test_rows", F.lit(0))
     sizes = test.agg(F.count(F.lit(1)).alias("test_rows"))
@@ -240,7 +242,7 @@ def _save_undersampled(spark: SparkSession, tables_dir: str, path: str) -> DataF
 def train_compact_boosted_undersampled(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the undersampled boosted model, test it on a seeded holdout sample, summarise."""
     key = input_fingerprint(spark, [table_path(tables_dir, "card_transactions")], {"v": COMPACT_MODEL_VERSION})
-    return _save_undersampled(spark, tables_dir, artifact_dir(spark, "compact_boosted_undersampled", key))
+    return _save_undersampled(spark, tables_dir, new_artifact_dir(spark, "compact_boosted_undersampled", key))
 
 
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -102,7 +102,7 @@ def ledger_prepare(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = _ledger(spark, tables_dir)
     prepared = prepare_ledger(raw)
     out = run_dir(spark, "ledger_prepare")
-    prepared.write.mode("overwrite").partitionBy("split").parquet(out)
+    prepared.write.partitionBy("split").parquet(out)
     result = spark.read.parquet(out)
     unmapped = result.filter(F.col("type").isNull()).count()
     log.info("ledger_prepare: %d kept rows with an unmapped type", unmapped)

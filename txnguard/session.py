@@ -70,9 +70,26 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return _join(shared_dir(spark), APP_NAME, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def artifact_dir(spark: SparkSession, name: str, key: str) -> str:
-    """A stable folder for an artifact (for example a model bundle) identified by ``key``."""
-    return _join(shared_dir(spark), APP_NAME, "artifacts", f"{name}-{key}")
+def new_artifact_dir(spark: SparkSession, name: str, key: str) -> str:
+    """A new folder for an artifact (for example a model bundle) identified by ``key``.
+
+    Each write goes to its own folder, so an artifact is never replaced in place; readers
+    find the newest complete one with :func:`find_artifact`.
+    """
+    return _join(shared_dir(spark), APP_NAME, "artifacts", f"{name}-{key}-{uuid.uuid4().hex[:12]}")
+
+
+def find_artifact(spark: SparkSession, name: str, key: str, marker: str = "_COMPLETE") -> str | None:
+    """The newest complete artifact folder for ``key`` (one holding ``marker``), if any."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(_join(shared_dir(spark), APP_NAME, "artifacts", f"{name}-{key}-*"))
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern) or []
+    for status in sorted(found, key=lambda st: -st.getModificationTime()):
+        folder = status.getPath()
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(folder, marker)):
+            return folder.toString()
+    return None
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

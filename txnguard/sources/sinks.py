@@ -1,4 +1,4 @@
-"""Writers: replace a table, append to a partitioned table, and stream into Parquet."""
+"""Writers: a new table, appends to a partitioned table, and streams into Parquet."""
 
 from __future__ import annotations
 
@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 
-def parquet_overwrite(df: DataFrame, path: str) -> None:
-    """Replace the table at ``path``."""
-    df.write.mode("overwrite").parquet(path)
+def parquet_write(df: DataFrame, path: str) -> None:
+    """Write a new table at ``path``; an existing path is an error, never replaced."""
+    df.write.mode("errorifexists").parquet(path)
 
 
 def parquet_append(df: DataFrame, path: str, partition_cols: list[str] | None = None) -> None:
