@@ -119,3 +119,16 @@ def test_scored_log_lines(spark):
                                "transaction_id string, amount double, merchant_category string, "
                                "fraud_probability double, flagged_fraud boolean")
     assert scored_log_lines(df).first().line == "[compact_boosted] [FRAUD] t1 — $12.35 [food] Prob: 0.9123"
+
+
+def test_early_stopping_does_not_depend_on_chunk_sizes(spark, sf0001):
+    from txnguard.operators import sampling
+    from txnguard.operators.training import fit_boosted_early_stop
+    feats = add_card_features(sampling.random_split(spark.read.parquet(f"{sf0001}/card_transactions.parquet")))
+    data = fit_card_preprocessor(feats).transform(feats).filter(vector_finite(FEATURES)) \
+        .select(FEATURES, "is_fraud", "split").checkpoint()
+    train, val = data.filter("split = 'train'"), data.filter("split = 'test'")
+    a = fit_boosted_early_stop(train, val, FEATURES, "is_fraud", None, max_rounds=30, patience=5, first_rounds=8)
+    b = fit_boosted_early_stop(train, val, FEATURES, "is_fraud", None, max_rounds=30, patience=5, first_rounds=30)
+    assert a.best_round == b.best_round and a.model.getNumTrees == a.best_round
+    assert [round(v, 12) for _, v in a.curve] == [round(v, 12) for _, v in b.curve]
