@@ -67,3 +67,23 @@ def test_csv_by_header_and_file_type(spark, tmp_path):
         pass
     else:
         raise AssertionError("a .json path must be refused")
+
+
+def test_fraud_caught_and_live_predictions_order(spark, tmp_path):
+    from txnguard.plans.prediction_reports import fraud_caught, live_predictions
+    # A made-up prediction log: 12 batches, every third row flagged by the forest.
+    rows = []
+    for batch in range(1, 13):
+        for j in range(3):
+            flagged = 1 if (batch + j) % 3 == 0 else 0
+            rows.append((f"t{batch:02d}{j}", "2025-01-06 08:00:00", 10.0, "m", "food", "c", "CA", 0,
+                         0.01, 0, 0.9 if flagged else 0.1, flagged, 0.0, 0, "2025-01-06 08:00:05", batch))
+    folder = tmp_path / "tables"
+    spark.createDataFrame(rows, PREDICTION_LOG).write.parquet(str(folder / "prediction_log.parquet"))
+    caught = fraud_caught(spark, str(folder)).collect()
+    assert len(caught) == 10 and {r.total for r in caught} == {10}
+    keys = [(r.batch_id, r.transaction_id) for r in caught]
+    assert keys == sorted(keys, reverse=True) and min(k[0] for k in keys) == 3
+    live = live_predictions(spark, str(folder)).collect()
+    assert len(live) == 15 and {r.total for r in live} == {15}
+    assert {r.agreement for r in live} == {"all_legit", "one_fraud"}
