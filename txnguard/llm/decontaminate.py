@@ -97,9 +97,10 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> Data
             .groupBy("_id", "_version").agg(F.sort_array(F.collect_set(F.struct("at", "n", "gram", "item_ids"))).alias("hits")))
     found = scanned.select("_id", "_version", "n_words").distinct().join(hits, ["_id", "_version"], "left")
 
-    rows = docs.select(*names).withColumns(keys).join(found, ["_id", "_version"], "left")
+    rows = (docs.select(F.struct(*names).alias("row"), *[value.alias(name) for name, value in keys.items()])
+            .join(found, ["_id", "_version"], "left"))
     sure = rows.withColumn("hits", F.when(F.col("hits").isNotNull(), _once(
-        normalised_words(F.col("text")),
+        normalised_words(F.col("row.text")),
         lambda words: F.filter("hits", lambda h: F.slice(words, h["at"], h["n"]) == h["gram"]))))
     spans = F.aggregate("hits", F.array().cast("array<struct<start:int,stop:int>>"), _merge)
     sure = sure.withColumn("spans", F.when(F.size("hits") > 0, spans))
@@ -107,14 +108,15 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> Data
     covered = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["stop"] - s["start"])
     items = F.array_sort(F.array_distinct(F.flatten(F.transform("hits", lambda h: h["item_ids"]))))
     # Every word with the characters before it; what follows the last word is the remainder.
-    pieces = F.regexp_extract_all("text", F.lit(f"{_BREAKS}*{_WORD}"), F.lit(0))
+    pieces = F.regexp_extract_all("row.text", F.lit(f"{_BREAKS}*{_WORD}"), F.lit(0))
     kept = F.filter(pieces, lambda _, i: ~F.exists("spans", lambda s: (i + 1 >= s["start"]) & (i + 1 < s["stop"])))
-    clean = F.concat(F.array_join(kept, ""), F.regexp_extract("text", f"{_BREAKS}*$", 0))
-    return sure.select(
-        *names, "n_words",
+    clean = F.concat(F.array_join(kept, ""), F.regexp_extract("row.text", f"{_BREAKS}*$", 0))
+    return sure.select("row", F.struct(
+        "n_words",
         F.when(hit, covered).otherwise(F.lit(0)).cast("long").alias("n_hit"),
         F.when(hit, items).otherwise(F.array().cast("array<string>")).alias("hit_items"),
-        hit.alias("contaminated"), F.when(hit, clean).otherwise(F.col("text")).alias("clean_text"))
+        hit.alias("contaminated"), F.when(hit, clean).otherwise(F.col("row.text")).alias("clean_text")).alias("added")
+    ).select("row.*", "added.*")
 
 
 def _merge(spans: Column, hit: Column) -> Column:

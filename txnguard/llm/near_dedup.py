@@ -169,13 +169,18 @@ def _branch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         ids, sketch = batch.column("id").to_numpy(), _matrix(batch.column("sketch"), TOKENS)
         node = batch.column("node").to_numpy().view(np.uint64)
-        absorbed, pairs = np.zeros(len(ids), bool), []
+        absorbed, pairs, earlier = np.zeros(len(ids), bool), [], []
         for k in range(PIVOTS):
-            equal = (sketch == _matrix(batch.column(f"sketch{k}"), TOKENS)).sum(1)
+            own = _matrix(batch.column(f"sketch{k}"), TOKENS)
+            equal = (sketch == own).sum(1)
             pivot = batch.column(f"id{k}").to_numpy()
             absorbed |= equal >= ABSORB
             near = (equal >= PROPOSE_PIVOT) & (ids != pivot)
-            pairs.append((ids[near], pivot[near]))
+            linked = near.copy()  # unless the pivot is itself linked to an earlier one that is near
+            for before, close in earlier:
+                linked &= ~(close & ((own == before).sum(1) >= PROPOSE_PIVOT))
+            earlier.append((own, near))
+            pairs.append((ids[linked], pivot[linked]))
         kept, children = np.flatnonzero(~absorbed), []
         for branch in (1, 2):  # the second branch is taken by a third of the nodes: 4/3 = 1/0.75 in the mean
             choice = mix(node[kept] + np.uint64(branch))

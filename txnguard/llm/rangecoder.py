@@ -125,7 +125,7 @@ def decode_blocks(blocks: list[bytes], count: int) -> np.ndarray:
 
     def take(at: np.ndarray, start: np.ndarray, share: np.ndarray) -> None:
         for moved in span.narrow(at, start, share):
-            code[moved] = (code[moved] << _BITS & _WINDOW) | data[moved, used[moved]]
+            code[moved] = (code[moved] << _BITS & _WINDOW) | data[moved, np.minimum(used[moved], size - 1)]
             used[moved] += 1
 
     for step in range(BLOCK if blocks else 0):

@@ -246,16 +246,19 @@ def _cut_out(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """Join the spans to their documents and drop the words they cover."""
     added = ("n_words", "n_removed", "removed", "kept_text")
     names = [x for x in docs.columns if x not in added]
-    rows = (docs.select(*names).withColumn("_id", F.col("doc_id").cast("long"))
-            .join(spans.withColumnRenamed("doc_id", "_id"), "_id", "left").select(*names, "spans"))
+    found = "spans"
+    while found in names:
+        found = f"_{found}"
+    rows = (docs.select(F.struct(*names).alias("row"), F.col("doc_id").cast("long").alias("doc_id"))
+            .join(spans, "doc_id", "left").select("row.*", F.col("spans").alias(found)))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*names).schema)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
             counts, gone, removed, kept = [], [], [], []
-            for text, found in zip(batch.column("text").cast(pa.large_binary()).to_pylist(), batch.column("spans").to_pylist()):
+            for text, cuts in zip(batch.column("text").cast(pa.large_binary()).to_pylist(), batch.column(found).to_pylist()):
                 words, merged = (text or b"").split(), []
-                for start, stop in sorted((x["start"], x["stop"]) for x in found or ()):
+                for start, stop in sorted((x["start"], x["stop"]) for x in cuts or ()):
                     if merged and start <= merged[-1][1]:
                         merged[-1][1] = max(stop, merged[-1][1])
                     else:
