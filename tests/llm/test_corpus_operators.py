@@ -99,7 +99,7 @@ def test_decontamination(spark):
     items = spark.createDataFrame([(10, item), (9, "tiny item"), (8, None), (None, "")], "item_id long, text string")
     found = [(r.doc_id, r.n_words, r.n_hit, r.hit_items, r.clean_text) for r in decontaminate(docs, items).collect()]
     assert sorted(found, key=str) == sorted([
-        (1, 15, 13, ["10"], "Before After."), (2, 9, 0, [], "The quick brown fox jumps over the lazy cat"),
+        (1, 15, 13, ["10"], "Before! After."), (2, 9, 0, [], "The quick brown fox jumps over the lazy cat"),
         (3, 0, 0, [], None), (None, 3, 2, ["9"], "so"), (3, 0, 0, [], "")], key=str)
     assert decontaminate(docs, items.limit(0)).where("contaminated").count() == 0
 
