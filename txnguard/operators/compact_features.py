@@ -62,7 +62,7 @@ def card_compact_features(df: DataFrame) -> DataFrame:
     cols = compact_feature_columns(amt, F.col("trans_date_trans_time"), F.col("lat"), F.col("long"),
                                    group_category(F.col("category")))
     label_type = _spark_type(df, "is_fraud")
-    cols["label"] = as_truncated_long(F.col("is_fraud"), label_type, default=0).cast("int")
+    cols["label"] = as_truncated_long(F.col("is_fraud"), label_type, default=0).try_cast("int")
     return df.withColumns(cols)
 
 
@@ -120,7 +120,7 @@ def foreign_compact_features(df: DataFrame, key: str | None = None) -> DataFrame
                 else F.lit(DEFAULT_CATEGORY))
     cols = compact_feature_columns(amount, time_text, lat, lon, F.lit(None).cast("string"))
     cols["merchant_category"] = category
-    cols["label"] = (as_truncated_long(col("label"), typ("label"), default=0).cast("int")
+    cols["label"] = (F.coalesce(as_truncated_long(col("label"), typ("label"), default=0).try_cast("int"), F.lit(0))
                      if roles["label"] else F.lit(None).cast("int"))
     keep = [key] if key else []
     return df.select(*keep, *[v.alias(k) for k, v in cols.items()])

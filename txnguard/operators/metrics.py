@@ -29,7 +29,7 @@ def long_by_model(df: DataFrame, columns: dict[str, str], value: str,
 
 def prediction_at(score: Column, threshold: float | Column) -> Column:
     """1 when score >= threshold, else 0; NaN and null scores give 0."""
-    return F.when(finite(score) & (score >= threshold), 1).otherwise(0)
+    return F.when(~F.isnan(score) & (score >= threshold), 1).otherwise(0)
 
 
 # ---------------------------------------------------------------- confusion counts
@@ -88,7 +88,7 @@ def threshold_grid_counts(df: DataFrame, scores: dict[str, str], label: str,
     grid_arr = F.array(*[F.lit(float(t)) for t in grid])
 
     def passes(score):
-        return F.when(finite(score), F.size(F.filter(grid_arr, lambda t: score >= t))).otherwise(0)
+        return F.when(score.isNotNull() & ~F.isnan(score), F.size(F.filter(grid_arr, lambda t: score >= t))).otherwise(0)
 
     passed = {m: passes(F.col(c)) for m, c in scores.items()}
     wide = df.select(F.col(label).alias("_y"), *[v.alias(f"_k_{m}") for m, v in passed.items()])
@@ -145,7 +145,7 @@ def _score_cuts(df: DataFrame, scores: dict[str, str], points: int) -> dict[str,
 
 def _splits(values: list[float]) -> list[float]:
     inner = [v for v in sorted(set(values)) if v not in (float("-inf"), float("inf"))]
-    return [float("-inf"), *inner, float("inf")]
+    return [float("-inf"), *(inner or [0.0]), float("inf")]
 
 
 def _bucketize(df: DataFrame, scores: dict[str, str], cuts: dict[str, list[float]]) -> DataFrame:

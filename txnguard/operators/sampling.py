@@ -80,7 +80,7 @@ def positive_class_weight(df: DataFrame, label: str = "is_fraud", cap: float = 2
                     F.count_if(F.col(label) == 1).alias("n_fraud"))
     ratio = F.try_divide(F.col("n_legit").cast("double"), F.col("n_fraud"))
     return counts.select("n_legit", "n_fraud", ratio.alias("scale_pos_weight"),
-                         F.least(F.round(ratio, 2), F.lit(float(cap))).alias("capped_weight"))
+                         F.when(ratio.isNotNull(), F.least(F.round(ratio, 2), F.lit(float(cap)))).alias("capped_weight"))
 
 
 # ---------------------------------------------------------------- splits and samples

@@ -49,10 +49,10 @@ s AS (SELECT 'lr' AS model, lr_score AS score, actual_is_fraud AS y FROM l
       UNION ALL SELECT 'rf', rf_score, actual_is_fraud FROM l
       UNION ALL SELECT 'xgb', xgb_score, actual_is_fraud FROM l),
 c AS (SELECT model, threshold::DOUBLE AS threshold,
-        count(*) FILTER (WHERE coalesce(isfinite(score), false) AND score >= threshold AND y = 1) AS tp,
-        count(*) FILTER (WHERE coalesce(isfinite(score), false) AND score >= threshold AND y = 0) AS fp,
-        count(*) FILTER (WHERE NOT (coalesce(isfinite(score), false) AND score >= threshold) AND y = 0) AS tn,
-        count(*) FILTER (WHERE NOT (coalesce(isfinite(score), false) AND score >= threshold) AND y = 1) AS fn
+        count(*) FILTER (WHERE coalesce(NOT isnan(score), false) AND score >= threshold AND y = 1) AS tp,
+        count(*) FILTER (WHERE coalesce(NOT isnan(score), false) AND score >= threshold AND y = 0) AS fp,
+        count(*) FILTER (WHERE NOT (coalesce(NOT isnan(score), false) AND score >= threshold) AND y = 0) AS tn,
+        count(*) FILTER (WHERE NOT (coalesce(NOT isnan(score), false) AND score >= threshold) AND y = 1) AS fn
       FROM s CROSS JOIN {_DUCK_GRID} GROUP BY model, threshold)
 SELECT model, threshold, tp, fp, tn, fn,
   CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS precision,
@@ -94,9 +94,9 @@ def threshold_predictions(spark: SparkSession, tables_dir: str,
 
 THRESHOLD_PREDICTIONS_SQL = """
 WITH p AS (SELECT transaction_id, batch_id, actual_is_fraud,
-    CASE WHEN coalesce(isfinite(lr_score), false) AND lr_score >= 0.10 THEN 1 ELSE 0 END AS lr_prediction,
-    CASE WHEN coalesce(isfinite(rf_score), false) AND rf_score >= 0.5 THEN 1 ELSE 0 END AS rf_prediction,
-    CASE WHEN coalesce(isfinite(xgb_score), false) AND xgb_score >= 0.60 THEN 1 ELSE 0 END AS xgb_prediction
+    CASE WHEN coalesce(NOT isnan(lr_score), false) AND lr_score >= 0.10 THEN 1 ELSE 0 END AS lr_prediction,
+    CASE WHEN coalesce(NOT isnan(rf_score), false) AND rf_score >= 0.5 THEN 1 ELSE 0 END AS rf_prediction,
+    CASE WHEN coalesce(NOT isnan(xgb_score), false) AND xgb_score >= 0.60 THEN 1 ELSE 0 END AS xgb_prediction
   FROM prediction_log)
 SELECT transaction_id, batch_id, lr_prediction, rf_prediction, xgb_prediction,
   CASE WHEN lr_prediction = actual_is_fraud THEN 1 ELSE 0 END AS lr_correct,
