@@ -208,17 +208,17 @@ def _match_shards(threshold: int):
             stops = np.cumsum(_join(shard["sizes"], np.int32), dtype=np.int64)
             starts = np.r_[0, stops[:-1]].tolist()
             stops, order = stops.tolist(), np.lexsort((doc, anchor))
-            bounds, ids, spans = run_bounds(anchor[order]).tolist(), doc.tolist(), defaultdict(list)
+            bounds, ids, found = run_bounds(anchor[order]).tolist(), doc.tolist(), []
             for a, b in zip(bounds[:-1], bounds[1:]):
                 group = order[a:b].tolist()
                 if ids[group[0]] == ids[group[-1]]:
                     continue
                 passages = [(ids[k], place[k], raw[starts[k]:stops[k]]) for k in group]
-                for found, start, stop in _match_passages(passages, threshold):
-                    spans[found].append({"start": start, "stop": stop})
-            kind = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
-            yield pa.RecordBatch.from_arrays([pa.array(list(spans), pa.int64()), pa.array(list(spans.values()), kind)],
-                                             names=["doc_id", "spans"])
+                found += _match_passages(passages, threshold)
+            docs, starts, stops = np.array(found, np.int64).reshape(-1, 3).T
+            spans = pa.StructArray.from_arrays([pa.array(starts.astype(np.int32)), pa.array(stops.astype(np.int32))], ["start", "stop"])
+            alone = pa.array(np.arange(len(docs) + 1, dtype=np.int32))
+            yield pa.RecordBatch.from_arrays([pa.array(docs), pa.ListArray.from_arrays(alone, spans)], names=["doc_id", "spans"])
     return match
 
 
