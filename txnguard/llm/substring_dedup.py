@@ -149,11 +149,8 @@ def _shared_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         bounds = run_bounds(anchor[order])
         several = np.repeat(doc[order[bounds[1:] - 1]] != doc[order[bounds[:-1]]], np.diff(bounds))
         doc, place = doc[order[several]], _join(shard["places"], np.int32)[order[several]]
-        order = np.argsort(doc, kind="stable")
-        bounds = run_bounds(doc[order])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(doc[order][bounds[:-1]]), pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(place[order]))],
-            names=["doc_id", "at"])
+        alone = pa.array(np.arange(len(doc) + 1, dtype=np.int32))
+        yield pa.RecordBatch.from_arrays([pa.array(doc), pa.ListArray.from_arrays(alone, pa.array(place))], names=["doc_id", "at"])
 
 
 def _deal_passages(threshold: int, shards: int, remembered: int = 300_000):
