@@ -22,7 +22,7 @@ class TextEncoder:
     as ordinary text. ``tokenizer`` is the content of a tokenizer JSON file.
     """
 
-    def __init__(self, tokenizer: str, remembered: int = 1_000_000):
+    def __init__(self, tokenizer: str, remembered: int = 400_000):
         self._tokenizer = Tokenizer.from_str(tokenizer)
         self._tokenizer.encode_special_tokens = True
         self._pieces = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+").findall
