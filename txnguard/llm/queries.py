@@ -18,7 +18,7 @@ from txnguard.llm.neighbours import nearest_neighbours
 from txnguard.llm.packing import concat_and_cut
 from txnguard.llm.substring_dedup import remove_repeated_passages
 from txnguard.llm.token_files import decode_token_files, write_token_files
-from txnguard.llm.toxicity import ToxicityChain, fit_toxicity_chain
+from txnguard.llm.toxicity import ToxicityChain, drawn_labels, fit_toxicity_chain
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -63,7 +63,7 @@ def toxicity_chain(spark: SparkSession, tables_dir: str) -> ToxicityChain:
     """Low quality, then toxicity, fitted on a bounded sample of the labelled documents."""
     labels = _table(spark, tables_dir, "labels").select("doc_id", (1 - F.col("quality")).alias("junk"), "toxic")
     texts = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    return fit_toxicity_chain(texts.join(labels, "doc_id"), ["junk", "toxic"])
+    return fit_toxicity_chain(texts.join(drawn_labels(labels), "doc_id"), ["junk", "toxic"])
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

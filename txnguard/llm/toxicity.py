@@ -145,6 +145,11 @@ def _best_threshold(scores: np.ndarray, truth: np.ndarray) -> float:
     return float(best[1])
 
 
+def drawn_labels(labels: DataFrame, max_rows: int = 20_000) -> DataFrame:
+    """The ``max_rows`` labels that a fit would draw, to join with texts without moving the others."""
+    return F.broadcast(labels.dropna().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
+
+
 def _telling_words(rows: DataFrame, categories: list[str], words: int) -> np.ndarray:
     """Sorted hashes of the words whose share of documents differs most between a category's classes."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
