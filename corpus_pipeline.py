@@ -13,14 +13,14 @@ from txnguard.llm.near_dedup import near_duplicates
 from txnguard.llm.packing import concat_and_cut
 from txnguard.llm.queries import default_tokenizer
 from txnguard.llm.substring_dedup import remove_repeated_passages
-from txnguard.llm.toxicity import fit_toxicity_chain
+from txnguard.llm.toxicity import drawn_labels, fit_toxicity_chain
 from txnguard.llm.workspace import Workspace
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents that the classifier chain calls toxic; it is fitted on the labelled ones."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", (1 - F.col("quality")).alias("junk"), "toxic")
-    chain = fit_toxicity_chain(docs.select("doc_id", "text").join(labels, "doc_id"), ["junk", "toxic"])
+    chain = fit_toxicity_chain(docs.select("doc_id", "text").join(drawn_labels(labels), "doc_id"), ["junk", "toxic"])
     return chain.score(docs).where("not is_toxic").select(*docs.columns)
 
 
