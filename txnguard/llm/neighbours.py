@@ -79,7 +79,7 @@ def nearest_leaves(forest: list[Tree], query: np.ndarray, visits: int) -> list[t
     return found
 
 
-def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, trees: int = 10, visits: int = 120,
+def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, trees: int = 10, visits: int = 500,
                        sample_rows: int = 20_000, leaf_rows: int = 64) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` nearest vectors found for each row where ``is_query`` holds.
 
