@@ -132,3 +132,12 @@ def test_early_stopping_does_not_depend_on_chunk_sizes(spark, sf0001):
     b = fit_boosted_early_stop(train, val, FEATURES, "is_fraud", None, max_rounds=30, patience=5, first_rounds=30)
     assert a.best_round == b.best_round and a.model.getNumTrees == a.best_round
     assert [round(v, 12) for _, v in a.curve] == [round(v, 12) for _, v in b.curve]
+
+
+def test_compact_forest_leaves_out_incomplete_events(spark, odd):
+    from txnguard.plans.compact_models import train_compact_forest
+    row = train_compact_forest(spark, odd).first()
+    complete = spark.read.parquet(f"{odd}/compact_events.parquet").dropna(subset=["is_fraud", "amount"]).filter(
+        "location.lat is not null and location.lon is not null").count()
+    assert row.train_rows + row.test_rows == complete
+    assert 0.5 < row.roc_auc <= 1 and 0 < row.pr_auc <= 1 and 0 <= row.weighted_f1 <= 1 and 0 < row.accuracy <= 1

@@ -109,3 +109,30 @@ def test_hot_copies_are_counted_exactly(spark):
     split = sampling.stratified_split(df)
     tests = split.filter("split = 'test' AND is_fraud = 0").count()
     assert abs(tests - 0.2 * legit) <= 1
+
+
+def test_copies_have_their_own_draws(spark):
+    # Made-up table where one row is repeated across a third of all rows.
+    rows = [(0, "hot")] * 3000 + [(i, f"t{i}") for i in range(1, 6001)]
+    df = spark.createDataFrame(rows, "row_index long, trans_num string")
+    split = sampling.random_split(df)
+    assert split.count() == 9000
+    assert abs(split.filter("split = 'test'").count() / 9000 - 0.2) <= 4 * math.sqrt(0.16 / 9000)
+    again = sampling.random_split(df.repartition(7))
+    assert _multiset(split, split.columns) == _multiset(again, split.columns)
+    hot = [r.position for r in sampling.shuffle_rows(df).filter("row_index = 0").collect()]
+    assert len(set(hot)) == 3000 and min(hot) < 200 and max(hot) > 8800
+
+
+def test_copies_are_made_in_pieces(spark):
+    df = spark.createDataFrame([("a", 250_001), ("b", 1), ("c", 0)], "name string, times long")
+    found = sampling._repeat(df, "times", "n").groupBy("name").agg(
+        F.count("*").alias("rows"), F.count_distinct("n").alias("numbers"), F.max("n").alias("last")).collect()
+    assert {tuple(r) for r in found} == {("a", 250_001, 250_001, 250_000), ("b", 1, 1, 0)}
+
+
+def test_ledger_split_survives_repartitioning(spark, sf001):
+    from txnguard.plans.ledger_jobs import prepare_ledger
+    df = spark.read.parquet(f"{sf001}/ledger_transfers.parquet")
+    stored = ["split", "step", "type", "error_orig", "error_dest", "isFraud"]
+    assert _multiset(prepare_ledger(df), stored) == _multiset(prepare_ledger(df.repartition(9, "amount")), stored)

@@ -192,11 +192,12 @@ def _curve_from_points(points: DataFrame) -> DataFrame:
         F.max("P").alias("positives"), F.max("N").alias("negatives"),
         F.sum("_roc").alias("_roc"), F.sum("_pr").alias("_pr"), F.sum("_ap").alias("_ap"))
     both = (F.col("positives") > 0) & (F.col("negatives") > 0)
+    # Summing many small parts can end a little above 1.
     return sums.select(
         "model", "positives", "negatives",
-        F.when(both, F.col("_roc")).otherwise(0.0).alias("roc_auc"),
-        F.when(both, F.col("_pr")).otherwise(0.0).alias("pr_auc"),
-        F.when(both, F.col("_ap")).otherwise(0.0).alias("average_precision"),
+        F.when(both, F.least(F.col("_roc"), F.lit(1.0))).otherwise(0.0).alias("roc_auc"),
+        F.when(both, F.least(F.col("_pr"), F.lit(1.0))).otherwise(0.0).alias("pr_auc"),
+        F.when(both, F.least(F.col("_ap"), F.lit(1.0))).otherwise(0.0).alias("average_precision"),
     )
 
 

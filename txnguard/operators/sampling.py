@@ -1,7 +1,8 @@
 """Class balance, class weights, seeded splits and exact-size samples.
 
 Seeded draws are hashes of the seed and the row's own content, so the result does not
-depend on partitioning or input order, and exact copies of a row are drawn alike.
+depend on partitioning or input order. Splits and shuffles number exact copies first, so each
+has its own draw; exact-size selections draw copies alike and count them.
 
 Exact-size selection ("the k rows with the smallest draw") never sorts the table. The
 draw's top bits give 65,536 ordered buckets; one aggregation counts rows per bucket,
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 DEFAULT_SEED = 42
 BUCKET_BITS = 16
 _TIE_SALT = 7919
+COPY_PIECE = 100_000
 
 
 def row_draw(df: DataFrame, seed: int = DEFAULT_SEED, cols: list[str] | None = None) -> Column:
@@ -85,11 +87,34 @@ def positive_class_weight(df: DataFrame, label: str = "is_fraud", cap: float = 2
 
 # ---------------------------------------------------------------- splits and samples
 
+def _repeat(rows: DataFrame, times: str, out: str) -> DataFrame:
+    """Each row as often as its column ``times`` says, numbered from 0 in ``out``.
+
+    Copies are made in pieces of ``COPY_PIECE``, so no array grows with the number of copies.
+    """
+    last_piece = F.expr(f"({times} - 1) div {COPY_PIECE}")
+    pieces = rows.where(F.col(times) > 0).withColumn("_piece", F.explode(F.sequence(F.lit(0).cast("long"), last_piece)))
+    first = F.col("_piece") * COPY_PIECE
+    return (pieces.withColumn(out, F.explode(F.sequence(first, F.least(F.col(times), first + COPY_PIECE) - 1)))
+            .drop("_piece", times))
+
+
+def numbered_copies(df: DataFrame, out: str = "_copy") -> DataFrame:
+    """All rows, exact copies numbered from 0 in ``out``, so that a draw can tell them apart.
+
+    Copies collapse into a count before the shuffle, which keeps a row repeated across a
+    third of the table as cheap as any other.
+    """
+    counted = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_times"))
+    return _repeat(counted, "_times", out)
+
+
 def random_split(df: DataFrame, test_fraction: float = 0.2, seed: int = DEFAULT_SEED,
                  out: str = "split") -> DataFrame:
-    """Each row independently goes to ``test`` with probability ``test_fraction``."""
-    u = uniform_draw(df, seed)
-    return df.withColumn(out, F.when(u < test_fraction, "test").otherwise("train"))
+    """Each row, copies included, independently goes to ``test`` with probability ``test_fraction``."""
+    rows = numbered_copies(df)
+    u = uniform_draw(rows, seed)
+    return rows.withColumn(out, F.when(u < test_fraction, "test").otherwise("train")).drop("_copy")
 
 
 def _with_keys(df: DataFrame, seed: int):
@@ -112,11 +137,6 @@ def _ranked_copies(rows: DataFrame, partition: list[str], columns: list[str]) ->
     return distinct.withColumn("_before", F.coalesce(F.sum("_c").over(w), F.lit(0)))
 
 
-def _expand(ranked: DataFrame, columns: list[str], flags: "Column", out: str) -> DataFrame:
-    """One output row per copy, carrying the per-copy value of ``flags`` (an array)."""
-    return ranked.select(*[F.col(f"`{c}`") for c in columns], F.explode(flags).alias(out))
-
-
 def select_smallest(df: DataFrame, quota: DataFrame | int, group: str | None = None,
                     seed: int = DEFAULT_SEED, out: str = "selected") -> DataFrame:
     """Mark, within each group, the ``quota`` rows with the smallest seeded draw.
@@ -144,9 +164,11 @@ def select_smallest(df: DataFrame, quota: DataFrame | int, group: str | None = N
                                            (F.col("_all") & (F.col("_need") > 0)).alias(out))
     edge_cols = [c for c in columns if c not in gcols]
     ranked = _ranked_copies(tagged.filter(boundary), [*gcols, "_b", "_need"], edge_cols)
-    take = F.least(F.col("_c"), F.greatest(F.col("_need") - F.col("_before"), F.lit(0))).cast("int")
-    flags = F.concat(F.array_repeat(F.lit(True), take), F.array_repeat(F.lit(False), F.col("_c").cast("int") - take))
-    edge = _expand(ranked, columns, flags, out)
+    take = F.least(F.col("_c"), F.greatest(F.col("_need") - F.col("_before"), F.lit(0)))
+    parts = F.array(F.struct(F.lit(True).alias("flag"), take.alias("times")),
+                    F.struct(F.lit(False).alias("flag"), (F.col("_c") - take).alias("times")))
+    counted = ranked.withColumn("_part", F.explode(parts)).withColumn("_times", F.col("_part.times"))
+    edge = _repeat(counted, "_times", "_copy").select(*[F.col(f"`{c}`") for c in columns], F.col("_part.flag").alias(out))
     return rest.unionByName(edge)
 
 
@@ -174,18 +196,15 @@ def sample_rows(df: DataFrame, n: int = 50000, seed: int = DEFAULT_SEED) -> Data
 
 
 def shuffle_rows(df: DataFrame, seed: int = DEFAULT_SEED, out: str = "position") -> DataFrame:
-    """Positions 1..n forming a seeded random permutation of the rows.
+    """Positions 1..n forming a seeded random permutation of the rows, copies included.
 
-    Distinct rows are ranked by draw within ordered buckets, and each bucket's offset
-    comes from a broadcast cumulative count, so no single task sorts the whole table;
-    copies of a row take consecutive positions.
+    Rows are ranked by draw within ordered buckets, and each bucket's offset comes from a
+    broadcast cumulative count, so no single task sorts the whole table.
     """
-    columns = df.columns
-    keyed = _with_keys(df, seed)
+    keyed = _with_keys(numbered_copies(df), seed)
     counts = keyed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_b", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
-    ranked = _ranked_copies(keyed, ["_b"], columns).join(F.broadcast(offsets), "_b")
-    first = F.col("_off") + F.col("_before") + 1
-    positions = F.sequence(first, first + F.col("_c") - 1)
-    return _expand(ranked, columns, positions, out).select(F.col(out).cast("long").alias(out), *columns)
+    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    rank = F.row_number().over(Window.partitionBy("_b").orderBy("_h", "_t"))
+    return (keyed.join(F.broadcast(offsets), "_b").withColumn(out, F.col("_off") + rank)
+            .select(F.col(out).cast("long").alias(out), *df.columns))

@@ -74,14 +74,12 @@ SPLIT_COLUMNS = ["row_index", "trans_num", "is_fraud"]
 
 def random_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """About 80/20 train/test by a draw seeded with 42 on each row's content."""
-    df = _cards(spark, tables_dir)
-    return sampling.random_split(df).select(*SPLIT_COLUMNS, "split")
+    return sampling.random_split(_cards(spark, tables_dir).select(*SPLIT_COLUMNS))
 
 
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exactly 20% (within one row) of each label's rows to test, seeded with 42."""
-    df = _cards(spark, tables_dir)
-    return sampling.stratified_split(df).select(*SPLIT_COLUMNS, "split")
+    return sampling.stratified_split(_cards(spark, tables_dir).select(*SPLIT_COLUMNS))
 
 
 UNDERSAMPLE_COLUMNS = ["row_index", "trans_num", "amt", "is_fraud"]
@@ -89,8 +87,7 @@ UNDERSAMPLE_COLUMNS = ["row_index", "trans_num", "amt", "is_fraud"]
 
 def undersample_majority(spark: SparkSession, tables_dir: str, cap: int = 120000) -> DataFrame:
     """Every fraud row plus min(cap, legit rows) legit rows drawn over the whole table."""
-    df = _cards(spark, tables_dir)
-    return sampling.undersample_majority(df, cap=cap).select(*UNDERSAMPLE_COLUMNS)
+    return sampling.undersample_majority(_cards(spark, tables_dir).select(*UNDERSAMPLE_COLUMNS), cap=cap)
 
 
 SAMPLE_COLUMNS = ["row_index", "trans_date_trans_time", "amt", "category", "lat", "long",
@@ -99,8 +96,7 @@ SAMPLE_COLUMNS = ["row_index", "trans_date_trans_time", "amt", "category", "lat"
 
 def sample_test_rows(spark: SparkSession, tables_dir: str, n: int = 50000) -> DataFrame:
     """A seeded sample of exactly min(n, rows) holdout rows without replacement."""
-    df = _cards(spark, tables_dir, HOLDOUT_FILE)
-    return sampling.sample_rows(df, n=n).select(*SAMPLE_COLUMNS)
+    return sampling.sample_rows(_cards(spark, tables_dir, HOLDOUT_FILE).select(*SAMPLE_COLUMNS), n=n)
 
 
 def shuffle_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

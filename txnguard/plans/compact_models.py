@@ -12,7 +12,7 @@ import time
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +22,7 @@ from txnguard.operators.compact_features import (
     foreign_compact_features,
 )
 from txnguard.operators.encoding import (
-    FEATURES, as_arrays, category_keys, compact_feature_names, fit_compact_preprocessor,
+    FEATURES, all_finite, as_arrays, compact_feature_names, fit_compact_preprocessor, one_hot_stages,
 )
 from txnguard.operators.metrics import confusion_counts, curve_areas, rates
 from txnguard.operators.training import fraud_probability, without_summary
@@ -35,7 +35,7 @@ from txnguard.sources.tables import load_dataset, read_table, table_path
 log = logging.getLogger("txnguard")
 
 LABEL = "label"
-COMPACT_MODEL_VERSION = 1
+COMPACT_MODEL_VERSION = 2
 # Boosted presets: nested events, and the undersampled card file.
 EVENTS_BOOSTED = {"maxIter": 100, "maxDepth": 6, "stepSize": 0.1, "subsamplingRate": 0.8,
                   "featureSubsetStrategy": "0.8", "seed": 42}
@@ -73,22 +73,27 @@ def compact_preprocess_vectors(spark: SparkSession, tables_dir: str) -> DataFram
 # ---------------------------------------------------------------- forest on nested events
 
 def compact_forest_pipeline() -> Pipeline:
-    """Index (category by frequency, bucket alphabetically), one-hot, assemble, scale, forest."""
-    cat = StringIndexer(inputCol="merchant_category_key", outputCol="cat_idx", handleInvalid="keep")
-    bucket = StringIndexer(inputCol="amount_bucket_key", outputCol="bucket_idx", handleInvalid="keep",
-                           stringOrderType="alphabetAsc")
-    enc = OneHotEncoder(inputCols=["cat_idx", "bucket_idx"], outputCols=["cat_vec", "bucket_vec"])
-    assembler = VectorAssembler(inputCols=COMPACT_NUMERIC_FEATURES + ["cat_vec", "bucket_vec"],
-                                outputCol="raw_features", handleInvalid="skip")
-    scaler = StandardScaler(inputCol="raw_features", outputCol=FEATURES, withMean=False, withStd=True)
+    """A weighted forest on scaled numerics, the amount bucket's rank and one-hot merchant categories."""
+    merchants, hot = one_hot_stages(["merchant_category"], "frequencyDesc", unseen_slot=False)
+    bucket = StringIndexer(inputCol="amount_bucket", outputCol="bucket_rank", stringOrderType="alphabetAsc", handleInvalid="keep")
+    vector = VectorAssembler(inputCols=[*COMPACT_NUMERIC_FEATURES, "bucket_rank", *hot], outputCol="unscaled")
+    scaler = StandardScaler(inputCol=vector.getOutputCol(), outputCol=FEATURES)
     forest = RandomForestClassifier(featuresCol=FEATURES, labelCol=LABEL, weightCol="weight", **FOREST_PRESET)
-    return Pipeline(stages=[category_keys(["merchant_category", "amount_bucket"]), cat, bucket, enc,
-                            assembler, scaler, forest])
+    return Pipeline(stages=[*merchants, bucket, vector, scaler, forest])
+
+
+def complete_events(events: DataFrame) -> DataFrame:
+    """Labelled events that have an amount and both coordinates, with their compact features."""
+    stored = all_finite(["amount", "location.lat", "location.lon"])
+    return event_compact_features(events.where(stored & F.col("is_fraud").isNotNull())).select(*COMPACT_FEATURES, LABEL)
 
 
 def train_compact_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit and save the compact forest pipeline; held-out ROC/PR area, weighted F1, accuracy."""
-    events = _labelled_events(spark, tables_dir)
+    """Fit and save the compact forest pipeline; held-out ROC/PR area, weighted F1, accuracy.
+
+    Events without an amount or a coordinate are left out instead of getting a default.
+    """
+    events = complete_events(read_events(spark, tables_dir))
     _require_fraud(events, "train_compact_forest")
     weighted = sampling.with_balanced_weight(events, LABEL).withColumn(LABEL, F.col(LABEL).cast("double"))
     split = cut_lineage(sampling.random_split(weighted))
@@ -97,8 +102,8 @@ def train_compact_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = PipelineModel(stages=[*fitted.stages[:-1], without_summary(fitted.stages[-1])])
     path = run_dir(spark, "compact_forest")
     model.write().save(path)
-    scored = model.transform(test).withColumn("score", fraud_probability("probability")) \
-        .withColumn("pred", F.col("prediction").cast("int"))
+    scored = cut_lineage(model.transform(test).select(LABEL, fraud_probability("probability").alias("score"),
+                                                      F.col("prediction").cast("int").alias("pred")))
     counts = rates(confusion_counts(scored, {"forest": "pred"}, LABEL), digits=None)
     areas = curve_areas(scored, {"forest": "score"}, LABEL)
     sizes = split.groupBy().agg(F.count_if(F.col("split") == "train").alias("train_rows"),
@@ -117,8 +122,8 @@ def _boosted_pipeline(train: DataFrame, params: dict, weight: str) -> PipelineMo
 
 
 def _test_report(model: PipelineModel, test: DataFrame) -> DataFrame:
-    scored = model.transform(test).withColumn("score", fraud_probability("probability")) \
-        .withColumn("pred", F.col("prediction").cast("int"))
+    scored = cut_lineage(model.transform(test).select(LABEL, fraud_probability("probability").alias("score"),
+                                                      F.col("prediction").cast("int").alias("pred")))
     counts = rates(confusion_counts(scored, {"boosted": "pred"}, LABEL), digits=None)
     areas = curve_areas(scored, {"boosted": "score"}, LABEL)
     return counts.join(areas, "model").select(

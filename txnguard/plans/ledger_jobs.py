@@ -85,12 +85,15 @@ def standardize(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def prepare_ledger(df: DataFrame, seed: int = sampling.DEFAULT_SEED) -> DataFrame:
-    """Modelled types only, balance features, type code, standardised balances, weights, split."""
-    kept = keep_modelled_types(df)
-    feats = balance_features(kept).withColumn("type", type_code(F.col("type")))
+    """Modelled types only, split, balance features, type code, standardised balances, weights.
+
+    The split is drawn from the stored values: the last digits of standardised ones depend on
+    the order of summing, and the draw would follow them.
+    """
+    split = sampling.stratified_split(keep_modelled_types(df), label="isFraud", seed=seed)
+    feats = balance_features(split).withColumn("type", type_code(F.col("type")))
     scaled = standardize(feats, LEDGER_SCALED)
-    weighted = sampling.with_minority_weight(scaled, label="isFraud", out="classWeight")
-    return sampling.stratified_split(weighted, label="isFraud", seed=seed).select(*LEDGER_OUTPUT)
+    return sampling.with_minority_weight(scaled, label="isFraud", out="classWeight").select(*LEDGER_OUTPUT)
 
 
 def ledger_prepare(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,8 +107,8 @@ def ledger_prepare(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "ledger_prepare")
     prepared.write.partitionBy("split").parquet(out)
     result = spark.read.parquet(out)
-    unmapped = result.filter(F.col("type").isNull()).count()
-    log.info("ledger_prepare: %d kept rows with an unmapped type", unmapped)
+    unmapped = raw.filter(type_code(F.col("type")).isNull()).count()
+    log.info("ledger_prepare: %d rows left out, as their type maps to no code", unmapped)
     for r in result.groupBy("split").agg(F.count(F.lit(1)).alias("rows"), F.avg("isFraud").alias("fraud_rate")).collect():
         log.info("ledger_prepare: split %s rows=%d fraud_rate=%.6f", r.split, r.rows, r.fraud_rate or 0.0)
     for r in result.groupBy("classWeight").count().collect():
