@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
 from txnguard.llm.arrowbatches import text_slices
-from txnguard.llm.tokens import TextEncoder, read_tokenizer
+from txnguard.llm.tokens import read_tokenizer, shared_encoder
 from txnguard.llm.workspace import Workspace
 
 PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary")
@@ -36,7 +36,7 @@ def concat_and_cut(docs: DataFrame, tokenizer_path: str, length: int = 2048, end
     work = Workspace(docs.sparkSession, "packing")
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, before = TextEncoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, before = shared_encoder(tokenizer), TaskContext.get().partitionId(), 0
         end = end_id.to_bytes(encoder.width, "little")
         for batch in text_slices(batches, "text"):
             ids = [found + end for found in encoder.encode(batch.column("text").to_pylist())]
@@ -53,7 +53,7 @@ def concat_and_cut(docs: DataFrame, tokenizer_path: str, length: int = 2048, end
         .mapInArrow(encode, "part int, place long, doc_id long, doc_tokens long, ids binary"), "ids")
     totals = stored.groupBy("part").agg(F.sum("doc_tokens").alias("total"))
     base = totals.select("part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("base"))
-    width = TextEncoder(tokenizer).width
+    width = shared_encoder(tokenizer).width
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "ids"):

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from txnguard.llm.arrowbatches import text_slices
 from txnguard.llm.rangecoder import decode_blocks, encode_blocks
-from txnguard.llm.tokens import TextEncoder, read_tokenizer
+from txnguard.llm.tokens import read_tokenizer, shared_encoder
 from txnguard.llm.workspace import Workspace
 
 CHUNK_BYTES = 8 << 20  # text of a chunk; a longer document is a chunk of its own
@@ -31,11 +31,11 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int = 2) ->
     at most 65,536 ids.
     """
     tokenizer = read_tokenizer(tokenizer_path)
-    if TextEncoder(tokenizer).width != 2:
+    if shared_encoder(tokenizer).width != 2:
         raise ValueError("the tokenizer has more than 65,536 ids")
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, place = TextEncoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, place = shared_encoder(tokenizer), TaskContext.get().partitionId(), 0
         end = end_id.to_bytes(2, "little")
         for batch in text_slices(batches, "text", CHUNK_BYTES):
             found = [x + end for x in encoder.encode(batch.column("text").to_pylist())]

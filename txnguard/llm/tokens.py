@@ -2,24 +2,31 @@
 
 from __future__ import annotations
 
+import os
 import re
 from array import array
 from collections.abc import Iterable
+from functools import lru_cache
 
 from tokenizers import Tokenizer
 
 # Unicode white space as the byte-level tokenizers split on it.
 _SPACE = "\t-\r \x85\xa0  -     　"
+_MARKS = ".,;:!?"
 
 
 class TextEncoder:
     """Encodes texts with a byte-level BPE tokenizer and remembers the ids of short pieces.
 
-    Byte-level BPE never merges across the start of white space that follows other text, so
-    a text's ids are those of its pieces (white space and what follows up to the next white
-    space), joined. Texts repeat few distinct pieces, which makes this several times
-    faster than encoding whole texts, with the same ids. Strings of special tokens count
-    as ordinary text. ``tokenizer`` is the content of a tokenizer JSON file.
+    Byte-level BPE never merges across the start of white space that follows other text, nor
+    between a letter and a punctuation mark, so a text's ids are those of its pieces (white
+    space and what follows up to the next white space), joined, and a piece that ends in marks
+    is its word and the marks. Texts repeat most pieces, which makes this several times faster
+    than encoding whole texts, with the same ids. Strings of special tokens count as ordinary
+    text. ``tokenizer`` is the content of a tokenizer JSON file.
+
+    At most twice ``remembered`` pieces are held: once so many are new, those not met since the
+    last such moment are forgotten.
     """
 
     def __init__(self, tokenizer: str, remembered: int = 400_000):
@@ -27,26 +34,48 @@ class TextEncoder:
         self._tokenizer.encode_special_tokens = True
         self._pieces = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+").findall
         self._known: dict[str, bytes] = {}
+        self._earlier: dict[str, bytes] = {}
         self._remembered = remembered
-        self.width = id_width(tokenizer)
+        self.width = 2 if self._tokenizer.get_vocab_size(with_added_tokens=True) <= 1 << 16 else 4
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned integers of ``width`` bytes; null has none."""
-        split = [self._pieces(text or "") for text in texts]
-        known = self._known
-        new = list({piece for pieces in split for piece in pieces}.difference(known))
-        if len(known) + len(new) > self._remembered:
-            known.clear()
-            new = list({piece for pieces in split for piece in pieces})
-        kind = "H" if self.width == 2 else "I"
-        for piece, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[piece] = array(kind, found.ids).tobytes()
-        return [b"".join(map(known.__getitem__, pieces)) for pieces in split]
-
-
-def id_width(tokenizer: str) -> int:
-    """Bytes that hold every id of the tokenizer: 2 or 4."""
-    return 2 if Tokenizer.from_str(tokenizer).get_vocab_size(with_added_tokens=True) <= 1 << 16 else 4
+        found = []
+        for text in texts:
+            if len(self._known) > self._remembered:
+                self._known, self._earlier = {}, self._known
+            pieces = self._pieces(text or "")
+            self._learn(set(pieces).difference(self._known))
+            found.append(b"".join(map(self._known.__getitem__, pieces)))
+        return found
+
+    def _learn(self, pieces: set[str]) -> None:
+        known, earlier, marked, new = self._known, self._earlier, [], set()
+        for piece in pieces:
+            if piece in earlier:
+                known[piece] = earlier[piece]
+                continue
+            word = piece.rstrip(_MARKS)
+            if len(word) < len(piece) and word and word[-1] < "\u0250" and word[-1].isalpha():
+                marked.append((piece, word, piece[len(word):]))
+                new.update(marked[-1][1:])
+            else:
+                new.add(piece)
+        todo, kind = [piece for piece in new if piece not in known], "H" if self.width == 2 else "I"
+        for piece, ids in zip(todo, self._tokenizer.encode_batch_fast(todo, add_special_tokens=False)):
+            known[piece] = array(kind, ids.ids).tobytes()
+        for piece, word, marks in marked:
+            known[piece] = known[word] + known[marks]
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer: str) -> TextEncoder:
+    """One encoder for all tasks that a Python worker runs, so that they share what it remembers.
+
+    Spark already runs a task on every core, so the tokenizer starts no threads of its own.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return TextEncoder(tokenizer)
 
 
 def read_tokenizer(path: str) -> str:
