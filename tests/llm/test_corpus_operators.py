@@ -166,10 +166,11 @@ def test_chat_perspectives(spark):
     turns = [(1, 0, "system", "Be kind"), (1, 1, "ann", "Hi"), (1, 2, "bob", "Yo"), (1, 2, "bob", "Yo"), (1, 300, None, None)]
     found = {(r.part, r.speaker): r for r in rotate_perspectives(
         spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()}
-    assert set(found) == {(0, "ann"), (0, "bob"), (1, "unknown")}
+    assert set(found) == {(part, speaker) for part in (0, 1) for speaker in ("ann", "bob", "unknown")}
     assert found[0, "bob"].text == ("<|im_start|>system\nBe kind<|im_end|>\n<|im_start|>user name=ann\nHi<|im_end|>\n"
                                     "<|im_start|>assistant\nYo<|im_end|>\n")
     assert [s.text for s in found[0, "bob"].segments if s.trained] == ["Yo<|im_end|>\n"]
+    assert found[1, "ann"].text == "<|im_start|>system\nBe kind<|im_end|>\n<|im_start|>user name=unknown\n<|im_end|>\n"
 
 
 def test_url_list_in_force(spark):

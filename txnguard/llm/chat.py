@@ -15,16 +15,22 @@ def rotate_perspectives(turns: DataFrame, setting: str = "system") -> DataFrame:
     ``segments`` are pieces of ``text`` with ``trained``: true for what the assistant says, with
     its end mark. Turns are ordered by number, then role and text; exact repeats count once.
     A dialogue is cut into parts of ``TURNS`` turn numbers, so a very long one never has to fit
-    one task, and a speaker has a rendering of each part in which they speak. A null
+    one task. Every speaker of the dialogue has a rendering of each part, and a part begins
+    with the ``setting`` turns of earlier parts, which ``n_turns`` counts too. A null
     role is the speaker ``unknown``, a null text is empty and a null turn is turn 0.
     """
     rows = turns.select(
         "conv_id", F.coalesce(F.col("turn").cast("long"), F.lit(0)).alias("turn"),
         F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text")).distinct()
+    turn = F.struct("turn", "role", "text")
     parts = (rows.groupBy("conv_id", F.floor(F.col("turn") / TURNS).alias("part"))
-             .agg(F.array_sort(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")))
-    speakers = F.filter(F.array_distinct(F.transform("turns", lambda x: x["role"])), lambda x: x != setting)
-    views = parts.withColumn("speaker", F.explode(F.array_sort(speakers)))
+             .agg(F.array_sort(F.collect_list(turn)).alias("own_turns")))
+    dialogues = rows.groupBy(F.col("conv_id").alias("dialogue")).agg(
+        F.array_sort(F.collect_set(F.when(F.col("role") != setting, F.col("role")))).alias("speakers"),
+        F.array_sort(F.collect_list(F.when(F.col("role") == setting, turn))).alias("settings"))
+    earlier = F.filter("settings", lambda x: F.floor(x["turn"] / TURNS) < F.col("part"))
+    views = (parts.join(dialogues, F.col("conv_id").eqNullSafe(F.col("dialogue")))
+             .select("conv_id", "part", F.concat(earlier, "own_turns").alias("turns"), F.explode("speakers").alias("speaker")))
 
     def render(turn):
         own = turn["role"] == F.col("speaker")
