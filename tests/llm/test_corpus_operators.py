@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import textwrap
 from collections import defaultdict
 
 import numpy as np
@@ -14,6 +15,7 @@ from tokenizers import Tokenizer
 from txnguard.llm.automaton import SuffixAutomaton
 from txnguard.llm.chat import rotate_perspectives
 from txnguard.llm.decontaminate import decontaminate
+from txnguard.llm.license_texts import SENTENCES
 from txnguard.llm.licenses import scan_licenses
 from txnguard.llm.near_dedup import near_duplicates
 from txnguard.llm.neighbours import nearest_neighbours
@@ -190,6 +192,20 @@ def test_licenses(spark):
     assert found == {1: ["MIT"], 2: ["Apache-2.0", "CC-BY-NC-4.0"], 3: [], 4: []}
 
 
+def test_wrapped_licenses(spark):
+    names = {"MIT": ["mit-grant", "mit-condition"], "ISC": ["isc-grant"], "Apache-2.0": ["apache-grant", "apache-copy"],
+             "GPL-3.0-or-later": ["gpl-grant", "gpl-copy"]}
+    rows = []
+    for name, parts in names.items():
+        for mark in ("", "# ", " * ", "dnl "):
+            paragraphs = [textwrap.fill(SENTENCES[part], 70).splitlines() for part in parts]
+            lines = ["Some title", *[line for of in paragraphs for line in [*of, ""]], "code"]
+            rows.append((name, "\n".join(mark + line for line in lines)))
+    rows.append(("MIT", "My tool\nLicensed under the MIT License\nby me"))
+    found = scan_licenses(spark.createDataFrame(rows, "name string, text string")).collect()
+    assert [(r.name, r.licenses) for r in found] == [(name, [name]) for name, _ in rows]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     for found in (near_duplicates(docs), remove_repeated_passages(docs), concat_and_cut(docs, TOKENIZER), scan_licenses(docs),

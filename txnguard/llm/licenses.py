@@ -6,62 +6,61 @@ import re
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-# Known sentences of public licence texts and notices, by identifier.
-SENTENCES = {
-    "mit-notice": "Released under the MIT License.",
-    "mit-short": "Licensed under the MIT License.",
-    "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
-    "mit-condition": "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
-    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
-    "apache-notice": "Licensed under the Apache License, Version 2.0.",
-    "apache-grant": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
-    "apache-copy": "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
-    "gpl3-notice": "This work is licensed under the GNU General Public License, version 3.",
-    "gpl-grant": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    "gpl-copy": "You should have received a copy of the GNU General Public License along with this program.",
-    "cc-by-notice": "Licensed under CC BY 4.0.",
-    "cc-by-sa-notice": "Licensed under CC BY-SA 4.0.",
-    "cc-by-nc-notice": "Licensed under CC BY-NC 4.0.",
-}
+from txnguard.llm.license_texts import RULES, SENTENCES
 
-# Licences by the sentences that show them, in this order and without other known ones between.
-RULES = {
-    "MIT": [["mit-notice"], ["mit-short"], ["mit-grant", "mit-condition"]],
-    "ISC": [["isc-grant"]],
-    "Apache-2.0": [["apache-notice"], ["apache-grant", "apache-copy"]],
-    "GPL-3.0-only": [["gpl3-notice"]],
-    "GPL-3.0-or-later": [["gpl-grant", "gpl-copy"], ["gpl-grant"]],
-    "CC-BY-4.0": [["cc-by-notice"]],
-    "CC-BY-SA-4.0": [["cc-by-sa-notice"]],
-    "CC-BY-NC-4.0": [["cc-by-nc-notice"]],
-}
+_HINT = "(?i)licen[cs]e|permission|redistribut"  # every known sentence holds one of these
 
-_HINT = "(?i)licen[cs]e|permission|redistribute"  # every known sentence holds one of these
+# Capitals mark ends in lower-cased text: S closes a sentence, L is an end that a sentence may run across.
+_STEPS = [
+    (r"(?m)^[ \t]*(?:dnl|rem)\b", ""),  # comment marks made of letters; others go with the punctuation
+    (r"[:;](?=\s)", "L"),
+    (r"\.(?=\s|$)", "S"),
+    (r"\r\n?|\n", "N"),
+    (r"N[^\p{L}\p{N}]*N", "S"),  # lines that are blank but for comment marks
+    ("N", "L"),
+    ("[^a-z0-9SL]+", " "),
+    ("[ L]*S[ LS]*", "S"),
+    (" ?L[ L]*", "L"),
+]
 
 
-def _normal(sentence: str) -> str:
-    return re.sub("[^a-z0-9]+", " ", sentence.lower()).strip()
+def _marked(text: Column) -> Column:
+    """Words with one space between them, or ``S`` at full stops and blank lines, or ``L`` at other line ends, colons and semicolons."""
+    text = F.lower(text)
+    for pattern, mark in _STEPS:
+        text = F.regexp_replace(text, pattern, mark)
+    return F.trim(text)
 
 
-def _sentences(text: Column) -> Column:
-    """Normalised sentences: cut after a full stop or colon before white space, and at line ends."""
-    parts = F.split(F.lower(text), r"(?<=[.:])\s+|\n+")
-    return F.transform(parts, lambda x: F.trim(F.regexp_replace(x, "[^a-z0-9]+", " ")))
+def _pattern(sentence: str) -> str:
+    """Finds a known sentence in marked text, however its lines are wrapped; ``...`` stands for up to 20 words."""
+    found = ""
+    for gap, stop, word in re.findall(r"(\.\.\.)|(\.\s)|([a-z0-9]+)", sentence.lower()):
+        found += "(?:[a-z0-9]+[ L]){1,20}?" if gap else "S" if stop else f"{word}[ L]"
+    return found.removesuffix("[ L]").replace("[ L]S", "S")
 
 
 def scan_licenses(docs: DataFrame, sentences: dict[str, str] = SENTENCES, rules: dict[str, list[list[str]]] = RULES) -> DataFrame:
     """All columns of ``docs`` with ``license_sentences`` and ``licenses`` added.
 
     ``license_sentences`` are the identifiers of the known sentences in ``text``, in order and as often as
-    they occur; ``licenses`` are the sorted names whose rules occur in that sequence. Case,
+    they occur; ``licenses`` are the sorted names whose rules occur in that sequence. A sentence may be
+    wrapped over lines, also of a comment, and begins and ends at a line end, full stop, colon or
+    semicolon; of several that begin at one place the longest counts. Case,
     punctuation and spacing don't matter. Texts without any, null ones included, get
     empty lists. Existing columns named like an added one are replaced.
     """
-    known = F.create_map(*[F.lit(x) for name, text in sentences.items() for x in (_normal(text), name)])
+    patterns = {name: _pattern(text) for name, text in sorted(sentences.items(), key=lambda x: -len(x[1]))}
+    known = F.create_map(*[F.lit(x) for name, of in patterns.items() if "{" not in of for x in (of.replace("[ L]", " "), name)])
     none = F.array().cast("array<string>")
-    found = F.filter(F.transform(_sentences(F.col("text")), lambda x: known[x]), lambda x: x.isNotNull())
+    every = F.regexp_extract_all(_marked(F.col("text")), F.lit(f"(?<![^LS])(?:{'|'.join(patterns.values())})(?![^LS])"), F.lit(0))
+
+    def name_of(found: Column) -> Column:
+        gaps = [F.when(found.rlike(f"^{of}$"), F.lit(name)) for name, of in patterns.items() if "{" in of]
+        return F.coalesce(known[F.translate(found, "L", " ")], *gaps)
+
     rows = docs.select(*[x for x in docs.columns if x not in ("license_sentences", "licenses")], F.when(
-        F.col("text").rlike(_HINT), found).otherwise(none).alias("license_sentences"))
+        F.col("text").rlike(_HINT), F.transform(every, name_of)).otherwise(none).alias("license_sentences"))
     order = F.concat(F.lit("|"), F.array_join("license_sentences", "|"), F.lit("|"))
     shown = [F.when(F.greatest(*[order.contains(f"|{'|'.join(rule)}|") for rule in of], F.lit(False)), F.lit(name))
              for name, of in sorted(rules.items())]
