@@ -206,6 +206,21 @@ def test_wrapped_licenses(spark):
     assert [(r.name, r.licenses) for r in found] == [(name, [name]) for name, _ in rows]
 
 
+def test_common_licenses(spark):
+    bsd = [SENTENCES[x] for x in ("bsd-grant", "bsd-source", "bsd-binary")]
+    name, disclaimer = (SENTENCES[x].replace("...", "the made-up holders") for x in ("bsd-name", "bsd-disclaimer"))
+    texts = {
+        "BSD-2-Clause": [*bsd, disclaimer], "BSD-3-Clause": [*bsd, name, disclaimer], "GPL-2.0-or-later": [SENTENCES["gpl2-grant"]],
+        "GPL-3.0": [SENTENCES["gpl3-terms"], SENTENCES["gpl-example"], SENTENCES["gpl-grant"]], "Apache-2.0": [SENTENCES["apache-terms"]],
+        "MPL-2.0": [SENTENCES["mpl2-notice"]], "Unlicense": [SENTENCES["unlicense-grant"]], "CC0-1.0": [SENTENCES["cc0-notice"].replace("...", "the made-up holder")],
+        "LGPL-2.1-or-later": ["This library is free software; " + SENTENCES["lgpl21-grant"]], "AGPL-3.0-or-later": [SENTENCES["agpl3-grant"]],
+        "CC-BY-NC-SA-4.0": [SENTENCES["cc-by-nc-sa-license"]], "BSL-1.0": ["// SPDX-License-Identifier: BSL-1.0"]}
+    rows = [(key, "\n".join(textwrap.fill(f"{k}. {x}" if len(of) > 3 and k in (1, 2) else x, 72) for k, x in enumerate(of)))
+            for key, of in texts.items()]
+    found = scan_licenses(spark.createDataFrame(rows, "name string, text string")).collect()
+    assert {r.name: r.licenses for r in found} == {name: [name] for name in texts}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     for found in (near_duplicates(docs), remove_repeated_passages(docs), concat_and_cut(docs, TOKENIZER), scan_licenses(docs),

@@ -6,9 +6,9 @@ import re
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from txnguard.llm.license_texts import RULES, SENTENCES
+from txnguard.llm.license_texts import EXAMPLES, RULES, SENTENCES
 
-_HINT = "(?i)licen[cs]e|permission|redistribut"  # every known sentence holds one of these
+_HINT = "(?i)licen[cs]e|permission|redistribut|copyright|unencumbered|disclaimed|contribut|advertising|attach|released"  # every known sentence holds one of these
 
 # Capitals mark ends in lower-cased text: S closes a sentence, L is an end that a sentence may run across.
 _STEPS = [
@@ -37,6 +37,8 @@ def _pattern(sentence: str) -> str:
     found = ""
     for gap, stop, word in re.findall(r"(\.\.\.)|(\.\s)|([a-z0-9]+)", sentence.lower()):
         found += "(?:[a-z0-9]+[ L]){1,20}?" if gap else "S" if stop else f"{word}[ L]"
+    if sentence.endswith("..."):
+        found = found.removesuffix("[ L]){1,20}?") + "[ L]){0,19}?[a-z0-9]+"
     return found.removesuffix("[ L]").replace("[ L]S", "S")
 
 
@@ -62,6 +64,7 @@ def scan_licenses(docs: DataFrame, sentences: dict[str, str] = SENTENCES, rules:
     rows = docs.select(*[x for x in docs.columns if x not in ("license_sentences", "licenses")], F.when(
         F.col("text").rlike(_HINT), F.transform(every, name_of)).otherwise(none).alias("license_sentences"))
     order = F.concat(F.lit("|"), F.array_join("license_sentences", "|"), F.lit("|"))
+    order = F.regexp_replace(order, rf"\|(?:{'|'.join(EXAMPLES)})\|[^|]+(?=\|)", "")
     shown = [F.when(F.greatest(*[order.contains(f"|{'|'.join(rule)}|") for rule in of], F.lit(False)), F.lit(name))
              for name, of in sorted(rules.items())]
     return rows.withColumn("licenses", F.when(F.size("license_sentences") > 0, F.array_compact(F.array(*shown))).otherwise(none))
