@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from txnguard.llm import substring_dedup
 from txnguard.llm.automaton import SuffixAutomaton
 from txnguard.llm.chat import rotate_perspectives
 from txnguard.llm.decontaminate import decontaminate
@@ -46,7 +47,9 @@ def made_up_texts(seed: int = 5) -> list[tuple]:
     return [(i, text, "s", 1) for i, text in enumerate(texts)]
 
 
-def test_repeated_passages(spark):
+@pytest.mark.parametrize("hot_bytes", [substring_dedup.HOT_BYTES, 600, 0])
+def test_repeated_passages(spark, monkeypatch, hot_bytes):
+    monkeypatch.setattr(substring_dedup, "HOT_BYTES", hot_bytes)
     rows = made_up_texts()
     found = {r.doc_id: r for r in remove_repeated_passages(spark.createDataFrame([*rows, (None, rows[0][1], "s", 1)], DOCS)).collect()}
     first = {}

@@ -6,11 +6,14 @@ passages instead of documents. Every window of ``threshold`` words has an anchor
 five-word run in it with the least hash, so equal windows have equal anchors. A first pass
 finds the anchors that several documents hold. The passages around these are dealt by anchor
 to shards; a task feeds a shard's passages to suffix automata in document order and reads
-the matching statistics of each passage against those of earlier documents.
+the matching statistics of each passage against those of earlier documents. An anchor with
+so many different passages that one task could not hold them is dealt once more, by whole
+windows.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
@@ -25,6 +28,8 @@ from txnguard.llm.workspace import Workspace
 
 ANCHOR = 5  # words
 SHARD_BYTES = 8 << 20  # text per shard, on average
+HOT_BYTES = 1 << 20  # passages around one anchor beyond which its windows are dealt one by one
+SALTS = 32  # tasks among which the holders of one window are spread
 
 _SPANS = "array<struct<start:int,stop:int>>"
 
@@ -59,9 +64,17 @@ def remove_repeated_passages(docs: DataFrame, threshold: int = 13) -> DataFrame:
     passages = work.store(named.join(places, "doc_id").mapInArrow(
         _deal_passages(threshold, shards), f"shard long, anchors binary, ids binary, places binary, sizes binary, "
         f"passages binary, doc_id long, spans {_SPANS}"), "passages")
-    found = (passages.where("shard is not null").drop("doc_id", "spans").repartition("shard")
-             .sortWithinPartitions("shard").mapInArrow(_match_shards(threshold), f"doc_id long, spans {_SPANS}"))
     known = passages.where("shard is null").select("doc_id", "spans")
+    sent = passages.where("shard is not null").drop("doc_id", "spans")
+    hot = (sent.select("anchors", "sizes").mapInArrow(_anchor_bytes, "anchor long, size long")
+           .groupBy("anchor").agg(F.sum("size").alias("size")).where(F.col("size") > HOT_BYTES).select("anchor").toArrow())
+    if len(hot):
+        anchors = hot["anchor"].to_numpy().view(np.uint64)
+        windows = work.store(sent.mapInArrow(_deal_windows(anchors, threshold), "window binary, doc_id long, start int"), "windows")
+        known = known.union(_repeated_windows(windows, threshold))
+        sent = sent.mapInArrow(_without(anchors), sent.schema)
+    found = (sent.repartition("shard")
+             .sortWithinPartitions("shard").mapInArrow(_match_shards(threshold), f"doc_id long, spans {_SPANS}"))
     spans = work.store(found.union(known).groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans")), "spans")
     return _cut_out(docs, spans)
 
@@ -197,6 +210,65 @@ def _deal_passages(threshold: int, shards: int, remembered: int = 300_000):
     return deal
 
 
+def _anchor_bytes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Bytes of the passages around each anchor, summed within a batch."""
+    for batch in batches:
+        anchor, at = np.unique(_join(batch.column("anchors"), np.uint64), return_inverse=True)
+        size = np.bincount(at, _join(batch.column("sizes"), np.int32), len(anchor)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64)), pa.array(size)], names=["anchor", "size"])
+
+
+def _unpacked(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
+    """Anchors, documents, places, sizes and texts of the passages in a row for a shard."""
+    anchor, doc, place, size = (np.frombuffer(row[name], kind) for name, kind in (
+        ("anchors", np.uint64), ("ids", np.int64), ("places", np.int32), ("sizes", np.int32)))
+    stops = np.cumsum(size, dtype=np.int64)
+    return anchor, doc, place, size, [row["passages"][a:b] for a, b in zip((stops - size).tolist(), stops.tolist())]
+
+
+def _without(hot: np.ndarray):
+    """The rows for shards without the passages around ``hot`` anchors."""
+    def leave_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.to_pylist()
+            for row in rows:
+                anchor, doc, place, size, texts = _unpacked(row)
+                left = ~np.isin(anchor, hot)
+                if not left.all():
+                    row |= {"anchors": anchor[left].tobytes(), "ids": doc[left].tobytes(), "places": place[left].tobytes(),
+                            "sizes": size[left].tobytes(), "passages": b"".join([texts[k] for k in np.flatnonzero(left)])}
+            yield pa.RecordBatch.from_pylist([row for row in rows if row["anchors"]], batch.schema)
+    return leave_out
+
+
+def _deal_windows(hot: np.ndarray, threshold: int):
+    """A digest of every window of the passages around ``hot`` anchors, with its document and place."""
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                anchor, doc, place, _, texts = _unpacked(row)
+                found, docs, starts = [], [], []
+                for k in np.flatnonzero(np.isin(anchor, hot)).tolist():
+                    words = texts[k].split()
+                    count = len(words) - threshold + 1
+                    found += [hashlib.blake2b(b" ".join(words[a:a + threshold]), digest_size=16).digest() for a in range(count)]
+                    docs += [doc[k]] * count
+                    starts += range(place[k], place[k] + count)
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), pa.array(docs, pa.int64()), pa.array(starts, pa.int32())],
+                                                     names=["window", "doc_id", "start"])
+    return deal
+
+
+def _repeated_windows(windows: DataFrame, threshold: int) -> DataFrame:
+    """Spans of the windows that a document with a smaller id holds too; salted, as many may hold one window."""
+    first = (windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+             .where("first < last").select("window", "first", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
+    span = F.struct("start", (F.col("start") + threshold).alias("stop"))
+    salted = windows.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int"))
+    return salted.join(first, ["window", "salt"]).where("doc_id > first").select("doc_id", F.array(span).alias("spans"))
+
+
 def _match_shards(threshold: int):
     def match(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches):
