@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from txnguard.llm import substring_dedup
+from txnguard.llm import near_dedup, substring_dedup
 from txnguard.llm.automaton import SuffixAutomaton
 from txnguard.llm.chat import rotate_perspectives
 from txnguard.llm.decontaminate import decontaminate
@@ -78,7 +78,10 @@ def test_matching_statistics():
     assert automaton.matching_statistics(query) == expected
 
 
-def test_near_duplicates(spark):
+@pytest.mark.parametrize("cloud_shingles", [near_dedup.CLOUD_SHINGLES, 0])
+def test_near_duplicates(spark, monkeypatch, cloud_shingles):
+    monkeypatch.setattr(near_dedup, "CLOUD_SHINGLES", cloud_shingles)
+    monkeypatch.setattr(near_dedup, "SALTED_HOLDERS", 3)
     rows = made_up_texts()
     sets = {}
     for doc, text, *_ in rows:
@@ -96,6 +99,15 @@ def test_near_duplicates(spark):
         doc: (len(sets[doc]), group[doc], group[doc] == doc) for doc in sets}
 
 
+def test_boilerplate_gives_no_candidates(spark):
+    # 300 made-up sets that share 80 of 100 shingles, a similarity of 0.67; the last is a near copy of the first.
+    rows = [(i, 0, [*range(80), *range(1000 + 20 * i, 1020 + 20 * i)]) for i in range(300)]
+    rows.append((300, 0, [*rows[0][2][:-1], 999]))
+    held = near_dedup._rare_shingles(spark.createDataFrame(rows, "node long, component long, shingles array<long>"), 75)
+    pairs = near_dedup._candidates(held.withColumn("root", F.col("node")), 75).collect()
+    assert [(r.a, r.b) for r in pairs] == [(300, 0)]
+
+
 def test_decontamination(spark):
     item = "The quick brown fox jumps over the lazy dog near a river bank"
     docs = spark.createDataFrame([

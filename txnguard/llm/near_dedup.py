@@ -31,7 +31,8 @@ PIVOTS = 4
 PROPOSE = 35  # equal tokens of 64 that propose a link: 3.7 deviations below similarity 0.75
 PROPOSE_PIVOT = 24  # looser, as pivots also stand for the sets that leave with them
 ABSORB = 48  # equal tokens with a pivot at which a set leaves the node
-CLOUD_SHINGLES = 4_000_000  # a larger cloud is resolved in several pieces
+CLOUD_SHINGLES = 4_000_000  # a larger cloud is resolved by joins
+SALTED_HOLDERS = 1000  # holders of a shingle that one task pairs with the others
 
 _SEEDS = np.random.default_rng(20250106).integers(0, 1 << 32, (2, TOKENS), np.uint64).astype(np.uint32)
 _SEEDS[1] |= np.uint32(1)
@@ -202,34 +203,94 @@ def _branch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _resolve(texts: DataFrame, clouds: DataFrame, size: int, percent: int) -> DataFrame:
     """Links ``a, b`` on full shingle sets that connect each cloud as all its links would.
 
-    A cloud of more than ``CLOUD_SHINGLES`` is dealt to several tasks, each with the cloud's
-    first set. Sets not connected to that one are then compared with every piece.
+    A cloud of up to ``CLOUD_SHINGLES`` is compared in one task, a larger one by joins on rare shingles.
     """
-    pieces = F.ceil(F.sum("n") / CLOUD_SHINGLES).alias("pieces")
-    sizes = clouds.groupBy("component").agg(pieces)
-    placed = clouds.join(sizes, "component").select(
-        "node", "component", "pieces", F.pmod(F.xxhash64("node"), "pieces").alias("piece"))
-    every = F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1)
-    first_round = placed.withColumn("piece", F.explode(
-        F.when(F.col("node") == F.col("component"), every).otherwise(F.array("piece")))).withColumn("again", F.lit(False))
     texts = texts.where("doc_id is not null").groupBy("doc_id").agg(F.min("text").alias("text"))
-    links = _compare_clouds(texts, first_round, size, percent)
-    split = placed.where("pieces > 1")
-    if split.isEmpty():
+    large = clouds.groupBy("component").agg(F.sum("n").alias("total")).where(F.col("total") > CLOUD_SHINGLES).select("component")
+    links = _compare_clouds(texts, clouds.join(large, "component", "left_anti"), size, percent)
+    if large.isEmpty():
         return links
     work = Workspace(texts.sparkSession, "near-dedup-large")
-    links = work.store(links, "links")
-    joined = connected_components(links, work, "pieces")
-    apart = split.join(joined.withColumnRenamed("component", "root"), "node", "left").where(
-        F.coalesce("root", "node") != F.col("component"))
-    again = apart.select("node", "component", "pieces", F.explode(every).alias("piece")).withColumn("again", F.lit(True))
-    others = (split.join(apart.select("component").distinct(), "component", "left_semi")
-              .join(apart.select("node"), "node", "left_anti")
-              .select("node", "component", "pieces", "piece", F.lit(False).alias("again")))
-    return links.union(_compare_clouds(texts, again.union(others), size, percent))
-
-
-def _compare_clouds(texts: DataFrame, placed: DataFrame, size: int, percent: int) -> DataFrame:
+    rows = texts.join(clouds.join(large, "component").withColumnRenamed("node", "doc_id"), "doc_id").select("doc_id", "component", "text")
+    sets = work.store(rows.mapInArrow(_listed_sets(size), "node long, component long, shingles array<long>"), "sets")
+    held = work.store(_rare_shingles(sets, percent), "held")
+    first = work.store(_confirmed(_star_candidates(held, percent), sets, percent), "first")
+    joined = connected_components(first, work, "first-joined")
+    rooted = work.store(held.join(joined.withColumnRenamed("component", "root"), "node", "left")
+                        .withColumn("root", F.coalesce("root", "node")), "rooted")
+    return links.union(first).union(_confirmed(_candidates(rooted, percent), sets, percent))
+
+
+def _listed_sets(size: int):
+    def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text"):
+            shingles, first = shingle_sets(batch.column("text"), size)
+            lists = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(shingles.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("component"), lists],
+                                             names=["node", "component", "shingles"])
+    return listed
+
+
+def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """``component, shingle, holders, node, n, at, short``: the rarest shingles of each set that others hold too.
+
+    With all sets in one order of shingles, rarest first, two sets of at least ``percent`` %
+    share one among the first of the larger set and among the fewer first, marked ``short``, of the smaller.
+    ``at`` is the place in that order.
+    """
+    every = sets.select("node", "component", F.explode("shingles").alias("shingle"))
+    holders = every.groupBy("component", "shingle").agg(F.count("*").alias("holders"))
+    n = F.col("n")
+    ordered = (every.join(holders, ["component", "shingle"]).groupBy("component", "node")
+               .agg(F.count("*").alias("n"), F.array_sort(F.collect_list(F.struct("holders", "shingle"))).alias("order")))
+    first = F.expr(f"slice(order, 1, cast(n - ceil({percent} * n / 100) + 1 as int))")
+    return (ordered.select("component", "node", "n", F.posexplode(first).alias("at", "s")).where("s.holders > 1")
+            .select("component", "s.shingle", "s.holders", "node", "n", "at",
+                    ((100 + percent) * (n - F.col("at")) >= 2 * percent * n).alias("short")))
+
+
+def _may_link(percent: int) -> str:
+    """Whether sets x and y can reach ``percent`` % if the shingle at hand is the first they share."""
+    return (f"x.node != y.node and 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n) "
+            f"and {100 + percent} * least(x.n - x.at, y.n - y.at) >= {percent} * (x.n + y.n)")
+
+
+def _star_candidates(held: DataFrame, percent: int) -> DataFrame:
+    """Each set with one holder of each of its rare shingles, which joins large groups of near copies in few pairs."""
+    centre = held.where("short").groupBy("component", "shingle").agg(
+        F.min(F.struct(F.xxhash64("node").alias("order"), "node", "n", "at")).alias("y"))
+    return (held.join(centre, ["component", "shingle"]).withColumn("x", F.struct("node", "n", "at")).where(_may_link(percent))
+            .select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct())
+
+
+def _candidates(held: DataFrame, percent: int) -> DataFrame:
+    """All pairs with different ``root`` that share a rare shingle and can reach ``percent`` %.
+
+    The holders of a shingle that have its most frequent root are not paired with each other,
+    and those of a frequent shingle are spread over several tasks.
+    """
+    key = ["component", "shingle"]
+    main = (held.groupBy(*key, "root").agg(F.count("*").alias("rows")).groupBy(*key)
+            .agg(F.max_by("root", F.struct("rows", "root")).alias("main"), F.count("*").alias("roots")).where("roots > 1"))
+    rows = held.join(main, key).withColumn("salts", F.ceil(F.col("holders") / SALTED_HOLDERS))
+    value, other = F.struct("node", "n", "at", "root"), F.col("root") != F.col("main")
+    x = rows.where("short").select(*key, F.when(other, 0).otherwise(1).alias("side"),
+                                   F.pmod(F.xxhash64("node"), "salts").alias("salt"), value.alias("x"))
+    y = (rows.withColumn("side", F.explode(F.when(other, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))))
+         .select(*key, "side", F.explode(F.sequence(F.lit(0).cast("long"), F.col("salts") - 1)).alias("salt"), value.alias("y")))
+    return (x.join(y, [*key, "side", "salt"]).where(f"x.root != y.root and {_may_link(percent)}")
+            .select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct())
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full sets reach ``percent`` %."""
+    both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("p")), "a")
+            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("q")), "b"))
+    common = F.size(F.array_intersect("p", "q"))
+    return both.where(100 * common >= percent * (F.size("p") + F.size("q") - common)).select("a", "b")
+
+
+def _compare_clouds(texts: DataFrame, clouds: DataFrame, size: int, percent: int) -> DataFrame:
     def connect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_runs(batches, "place"):
             bounds, ids = run_bounds(table["place"].to_numpy()), table["doc_id"].to_numpy()
@@ -239,8 +300,7 @@ def _compare_clouds(texts: DataFrame, placed: DataFrame, size: int, percent: int
                     low, high = np.array(pairs).T + a
                     yield pa.RecordBatch.from_arrays([pa.array(ids[low]), pa.array(ids[high])], names=["a", "b"])
 
-    rows = texts.join(placed.withColumnRenamed("node", "doc_id"), "doc_id").select(
-        F.xxhash64("component", "piece").alias("place"), "doc_id", "text")
+    rows = texts.join(clouds.withColumnRenamed("node", "doc_id"), "doc_id").select(F.col("component").alias("place"), "doc_id", "text")
     return rows.repartition("place").sortWithinPartitions("place", "doc_id").mapInArrow(connect, "a long, b long")
 
 
