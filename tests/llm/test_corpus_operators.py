@@ -119,6 +119,8 @@ def test_decontamination(spark):
         (1, 15, 13, ["10"], "Before! After."), (2, 9, 0, [], "The quick brown fox jumps over the lazy cat"),
         (3, 0, 0, [], None), (None, 3, 2, ["9"], "so"), (3, 0, 0, [], "")], key=str)
     assert decontaminate(docs, items.limit(0)).where("contaminated").count() == 0
+    greek = spark.createDataFrame([(1, "ΟΔΟΣ.Α")], "doc_id long, text string")
+    assert decontaminate(greek, spark.createDataFrame([(1, "ΟΔΟΣ")], "item_id long, text string")).first().n_hit == 1
 
 
 def test_packing_and_token_files(spark):

@@ -31,6 +31,11 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), f"{_BREAKS}+"), lambda word: word != "")
 
 
+def _folded(text: Column) -> Column:
+    """Lower case that doesn't depend on what follows a word, as that of a capital sigma otherwise does."""
+    return F.lower(F.replace(text, F.lit("Σ"), F.lit("σ")))
+
+
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once a row, although ``use`` names it in inner functions."""
     return F.element_at(F.transform(F.array(value), use), 1)
@@ -78,7 +83,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> Data
     step = (shortest or size) - width + 1
     # Of a window's seeds, the first that a document can start at a stride lies in its first `step` words.
     seeds = grams.select("*", F.explode(F.sequence(F.lit(0), F.lit(step - 1))).alias("ahead")).select(
-        F.xxhash64(F.transform(F.slice("gram", F.col("ahead") + 1, width), F.lower)).alias("seed"), "*")
+        F.xxhash64(F.transform(F.slice("gram", F.col("ahead") + 1, width), _folded)).alias("seed"), "*")
     if total * step <= BROADCAST_SEEDS:
         seeds = F.broadcast(seeds)
     added = ("n_words", "n_hit", "hit_items", "contaminated", "clean_text")
@@ -86,10 +91,10 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> Data
     # Rows are told apart by id and text, so that copies of an id or missing ids do no harm.
     keys = {"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)), "_version": F.xxhash64("text")}
 
-    # lower() also folds letters beyond A-Z, which can only add candidates; it is much faster than translate().
+    # _folded() also folds letters beyond A-Z, which can only add candidates; it is much faster than translate().
     scanned = work.store(docs.select(
         *[value.alias(name) for name, value in keys.items()],
-        _once(_words(F.lower("text")), lambda words: F.struct(
+        _once(_words(_folded(F.col("text"))), lambda words: F.struct(
             F.size(words).cast("long").alias("n_words"), _seeds(words, width, step).alias("seeds"))).alias("s"))
         .select("_id", "_version", "s.*"), "scanned")
     hits = (scanned.select("_id", "_version", F.explode("seeds").alias("s")).select("_id", "_version", "s.*")
