@@ -180,6 +180,13 @@ def test_neighbours(spark):
     assert hits >= 0.9 * 300
 
 
+def test_neighbours_of_the_usual_length(spark):
+    for odd in range(4):  # whichever vector is drawn first
+        rows = [(i, [1.0 + i] * (3 if i == odd else 2)) for i in range(4)]
+        found = nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.lit(True), k=1)
+        assert {r.query_id for r in found.collect()} == set(range(4)) - {odd}
+
+
 def test_chat_perspectives(spark):
     # A made-up dialogue; one turn is repeated exactly.
     turns = [(1, 0, "system", "Be kind"), (1, 1, "ann", "Hi"), (1, 2, "bob", "Yo"), (1, 2, "bob", "Yo"), (1, 300, None, None)]

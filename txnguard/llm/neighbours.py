@@ -87,7 +87,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, trees:
     ``is_query``. ``score`` is the Euclidean distance in double precision; ties go to the
     smaller ``vec_id``, and a query is never its own neighbour. Null ids and vectors, zero
     vectors, those with null or non-finite components and those of another length than the
-    first sampled one take no part. Of equal vectors only the ``k + 1`` smallest ids are
+    most frequent one take no part. Of equal vectors only the ``k + 1`` smallest ids are
     indexed, since no other can be a result. The forest is split on ``sample_rows`` vectors
     drawn by a hash of the id; all vectors are indexed. No usable vector gives no rows.
     """
@@ -96,15 +96,15 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, trees:
     sound = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0)
     rows = (vectors.select(F.col("vec_id").cast("long").alias("vec_id"), value.alias("v"), is_query.alias("asked"))
             .where(F.col("vec_id").isNotNull() & F.col("v").isNotNull()).where(sound))
+    lengths = rows.groupBy(F.size("v").alias("width")).count().orderBy(F.desc("count"), "width").first()
+    width = lengths["width"] if lengths else 0
+    rows = rows.where(F.size("v") == width)
     sample = rows.select("vec_id", "v").orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).toArrow()
     result = "query_id long, rank int, vec_id long, score double"
     if not len(sample):
         return spark.createDataFrame([], result)
-    drawn = sample["v"].to_pylist()
-    width = len(drawn[0])
-    points, random = np.array([x for x in drawn if len(x) == width]), np.random.default_rng(42)
+    points, random = np.array(sample["v"].to_pylist()), np.random.default_rng(42)
     forest = [Tree(points, leaf_rows, random) for _ in range(trees)]
-    rows = rows.where(F.size("v") == width)
     pieces = math.ceil(rows.count() * leaf_rows / len(points) / PIECE_ROWS)
     first = np.cumsum([0, *[tree.leaves for tree in forest]])
 
