@@ -16,9 +16,12 @@ from txnguard.llm.licenses import scan_licenses
 from txnguard.llm.near_dedup import near_duplicates
 from txnguard.llm.neighbours import nearest_neighbours
 from txnguard.llm.packing import concat_and_cut
+from txnguard.llm.source_divergence import source_divergence
 from txnguard.llm.substring_dedup import remove_repeated_passages
 from txnguard.llm.token_files import decode_token_files, write_token_files
 from txnguard.llm.toxicity import ToxicityChain, drawn_labels, fit_toxicity_chain
+from txnguard.llm.whitening import whiten
+from txnguard.llm.word_bpe import decode_ids, encode_texts
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -86,3 +89,22 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pieces of all documents in training sequences of 2048 tokens."""
     return (concat_and_cut(_table(spark, tables_dir, "documents"), default_tokenizer())
             .withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings on their 16 strongest components, scaled to equal variance."""
+    return whiten(_table(spark, tables_dir, "embeddings"))
+
+
+def word_bpe_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of each document's word-level BPE ids and of the text that they decode to."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    found = decode_ids(encode_texts(_table(spark, tables_dir, "documents"), tokenizer), tokenizer)
+    decimal = F.array_join(F.col("token_ids").cast("array<string>"), " ")
+    return found.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+                        F.sha2(decimal, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that mark each source."""
+    return source_divergence(_table(spark, tables_dir, "documents"))
