@@ -24,7 +24,11 @@ from txnguard.llm.arrowbatches import text_slices
 from txnguard.llm.tokens import read_tokenizer
 
 _UNSUPPORTED = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
-_PLAIN = re.compile(r"([A-Za-z]+)([.,;:!?]*)")  # a word and the marks after it
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")  # a word of Latin letters and the marks after it
+
+#: The characters that stand for bytes in a vocabulary: themselves if printable in Latin-1, else from U+0100 on.
+_PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTES = {byte: 256 + at for at, byte in enumerate(sorted(set(range(256)).difference(_PRINTED)))}
 
 
 class _Memo(dict):
@@ -43,11 +47,11 @@ class WordBpe:
     """Encodes and decodes with the BPE vocabulary in the content of a tokenizer JSON file.
 
     The file's splitting must drop white space, so that a text's ids are those of its pieces
-    between white space, joined, and it must lower-case letters and part them from marks. The
-    ids of about twice ``remembered`` pieces are held at most.
+    between white space, joined, and it must lower-case letters, part them from marks and
+    write bytes as characters. The ids of about twice ``remembered`` pieces are held at most.
     """
 
-    def __init__(self, tokenizer: str, remembered: int = 500_000):
+    def __init__(self, tokenizer: str, remembered: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         settings = json.loads(tokenizer)
         model, added = settings["model"], settings["added_tokens"]
@@ -57,7 +61,7 @@ class WordBpe:
             raise ValueError("the tokenizer file has settings that are not supported here")
         library = Tokenizer.from_str(tokenizer)
         self._normalize, self._split = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
-        if [word for word, _ in self._split(self._normalize("A \n b.,"))] != ["a", "b", ".,"]:
+        if [word for word, _ in self._split(self._normalize("É \n b.,"))] != ["Ã©", "b", ".,"]:
             raise ValueError("the tokenizer file does not lower-case, drop white space and part marks from letters")
         self._end = model.get("end_of_word_suffix") or ""
         self._id = model["vocab"] | {token["content"]: token["id"] for token in added}
@@ -76,8 +80,8 @@ class WordBpe:
 
     def merged(self, word: str) -> list[int]:
         """The ids of one word: the lowest-ranked merge first, the leftmost of equal ones."""
-        ids, size = [self._id[symbol] for symbol in word[:-1]] + [self._id[word[-1] + self._end]], len(word)
-        before, after = list(range(-1, size - 1)), [*range(1, size), -1]
+        ids, size = [*map(self._id.__getitem__, word[:-1]), self._id[word[-1] + self._end]], len(word)
+        before, after = [*range(-1, size - 1)], [*range(1, size), -1]
         merges, rank_of = self._merges, self._rank.get
         # An entry is rank * size + place: ordered by rank, then place.
         queue = [rank * size + at for at, pair in enumerate(zip(ids, ids[1:])) if (rank := rank_of(pair)) is not None]
@@ -102,15 +106,19 @@ class WordBpe:
         """The ids of a piece not met lately: those of its words, or of a word and the marks after it."""
         if piece in self._earlier:
             return self._earlier[piece]
-        plain = _PLAIN.fullmatch(piece)
-        if plain and plain[2]:
-            return self._known[plain[1]] + self._known[plain[2]]
+        if plain := _PLAIN.fullmatch(piece):
+            if plain[2]:
+                return self._known[plain[1]] + self._known[plain[2]]
+            small = piece.lower()
+            if small != piece:
+                return self._known[small]
+            return array("i", self.merged(small.encode().decode("latin-1").translate(_BYTES))).tobytes()
         ids = array("i")
-        for part in [piece] if plain else self._cut(piece):
+        for part in self._cut(piece):
             if part in self._special:
                 ids.append(self._id[part])
             elif part:
-                for word in [part.lower()] if plain else [word for word, _ in self._split(self._normalize(part))]:
+                for word, _ in self._split(self._normalize(part)):
                     ids.extend(self.merged(word))
         return ids.tobytes()
 
