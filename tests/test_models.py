@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from txnguard.operators.encoding import FEATURES, card_feature_names, fit_card_preprocessor, vector_finite
 from txnguard.operators.card_features import add_card_features
 from txnguard.operators.metrics import curve_areas
-from txnguard.operators.training import _stop_round, boosted, staged_margins
+from txnguard.operators.boosting import fit_boosted_early_stop, stop_round
+from txnguard.operators.training import spread
 from txnguard.plans import card_models, card_reports
 
 
@@ -57,20 +58,9 @@ def test_forest_ranks_holdout_fraud(spark, sf001):
 
 def test_stop_round_rule():
     curve = [0.1, 0.3, 0.2] + [0.25] * 30
-    assert _stop_round(curve, 20) == (22, 2)
-    assert _stop_round([0.1, 0.2, 0.3], 20) == (None, 3)
-    assert _stop_round([0.5, 0.5, 0.5] + [0.1] * 30, 20) == (21, 1)
-
-
-def test_boosting_prefix_is_deterministic(spark, sf0001):
-    feats = add_card_features(spark.read.parquet(f"{sf0001}/card_transactions.parquet"))
-    data = (fit_card_preprocessor(feats).transform(feats).filter(vector_finite(FEATURES))
-            .select(FEATURES, F.col("is_fraud").cast("double")))
-    short = boosted(FEATURES, "is_fraud", None, 4).fit(data)
-    long = boosted(FEATURES, "is_fraud", None, 8).fit(data)
-    margins = staged_margins(long, data, FEATURES, ["is_fraud"]).filter("round = 4").select("margin").collect()
-    raw = short.transform(data).select(vector_to_array("xgb_raw")[1].alias("m")).collect()
-    assert sorted(round(r.margin, 9) for r in margins) == sorted(round(r.m, 9) for r in raw)
+    assert stop_round(curve, 20) == (22, 2)
+    assert stop_round([0.1, 0.2, 0.3], 20) == (None, 3)
+    assert stop_round([0.5, 0.5, 0.5] + [0.1] * 30, 20) == (21, 1)
 
 
 def test_bundle_round_trip_scores_identically(spark, sf001):
@@ -121,17 +111,62 @@ def test_scored_log_lines(spark):
     assert scored_log_lines(df).first().line == "[compact_boosted] [FRAUD] t1 — $12.35 [food] Prob: 0.9123"
 
 
-def test_early_stopping_does_not_depend_on_chunk_sizes(spark, sf0001):
+def plain_boosting(x, y, rounds, depth, step):
+    """Newton boosting with exact splits, one feature value after the other; the log odds of every row."""
+    def grow(rows, target, weight, level):
+        value = np.average(target[rows], weights=weight[rows])
+        best, error = None, ((target[rows] - value) ** 2 * weight[rows]).sum() - 1e-9
+        for k in range(x.shape[1]) if level else ():
+            for cut in np.unique(x[rows, k])[:-1]:
+                left, right = rows[x[rows, k] <= cut], rows[x[rows, k] > cut]
+                now = sum(((target[r] - np.average(target[r], weights=weight[r])) ** 2 * weight[r]).sum() for r in (left, right))
+                if now < error:
+                    best, error = (left, right), now
+        if best is None:
+            return {tuple(rows): value}
+        return grow(best[0], target, weight, level - 1) | grow(best[1], target, weight, level - 1)
+
+    odds = np.zeros(len(y))
+    for _ in range(rounds):
+        p = 1 / (1 + np.exp(-odds))
+        target = np.clip(np.where(y == 1, 1 / p, -1 / (1 - p)), -4, 4)
+        for rows, value in grow(np.arange(len(y)), target, p * (1 - p), depth).items():
+            odds[list(rows)] += step * value
+    return odds
+
+
+def test_boosting_equals_plain_newton_boosting(spark):
+    draw = np.random.default_rng(4)
+    x = draw.integers(0, 12, (60, 2)).astype(float)
+    y = (x[:, 0] + 2 * x[:, 1] + draw.normal(0, 4, 60) > 18).astype(int)
+    rows = spark.createDataFrame([(a.tolist(), int(b)) for a, b in zip(x, y)], "v array<double>, is_fraud int") \
+        .select(array_to_vector("v").alias("features"), "v", "is_fraud")
+    found = fit_boosted_early_stop(rows, rows, "features", "is_fraud", None, max_rounds=7, patience=99, stored_every=3, maxDepth=2)
+    want = plain_boosting(x, y, found.best_round, 2, 0.1)
+    got = {tuple(r.v): r.p for r in found.model.transform(rows).select("v", vector_to_array("xgb_probability")[1].alias("p")).collect()}
+    assert len(found.curve) == 7
+    for a, odds in zip(x, want):
+        assert got[tuple(a)] == pytest.approx(1 / (1 + np.exp(-odds)), abs=1e-9)
+
+
+def test_early_stopping_does_not_depend_on_storing(spark, sf0001):
+    """Nor on the number of partitions that the rows come in."""
     from txnguard.operators import sampling
-    from txnguard.operators.training import fit_boosted_early_stop
     feats = add_card_features(sampling.random_split(spark.read.parquet(f"{sf0001}/card_transactions.parquet")))
     data = fit_card_preprocessor(feats).transform(feats).filter(vector_finite(FEATURES)) \
         .select(FEATURES, "is_fraud", "split").checkpoint()
     train, val = data.filter("split = 'train'"), data.filter("split = 'test'")
-    a = fit_boosted_early_stop(train, val, FEATURES, "is_fraud", None, max_rounds=30, patience=5, first_rounds=8)
-    b = fit_boosted_early_stop(train, val, FEATURES, "is_fraud", None, max_rounds=30, patience=5, first_rounds=30)
+    a = fit_boosted_early_stop(train, val, FEATURES, "is_fraud", None, max_rounds=12, patience=5, stored_every=3)
+    b = fit_boosted_early_stop(train.repartition(3), val, FEATURES, "is_fraud", None, max_rounds=12, patience=5, stored_every=12)
     assert a.best_round == b.best_round and a.model.getNumTrees == a.best_round
-    assert [round(v, 12) for _, v in a.curve] == [round(v, 12) for _, v in b.curve]
+    assert [round(v, 9) for _, v in a.curve] == [round(v, 9) for _, v in b.curve]
+    assert a.model.toDebugString.split("\n")[1:] == b.model.toDebugString.split("\n")[1:]
+
+
+def test_rows_are_spread_by_content(spark):
+    rows = spark.range(20_000).withColumn("x", F.col("id") % 7)
+    dealt = [spread(df).withColumn("part", F.spark_partition_id()).collect() for df in (rows.repartition(3), rows.repartition(9))]
+    assert dealt[0] == dealt[1] and {r.part for r in dealt[0]} == {0, 1, 2, 3}
 
 
 def test_compact_forest_leaves_out_incomplete_events(spark, odd):
