@@ -13,8 +13,9 @@ def duck_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for f in sorted(os.listdir(tables_dir)):
-        if f.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{os.path.join(tables_dir, f)}')")
+        if f.endswith(".parquet") and f[:-8] in sql:
+            # A table, not a view: over a Parquet view, isnan() can miss NaN.
+            con.execute(f"CREATE TABLE {f[:-8]} AS SELECT * FROM read_parquet('{os.path.join(tables_dir, f)}')")
     cur = con.execute(sql)
     return [d[0] for d in cur.description], cur.fetchall()
 

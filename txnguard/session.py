@@ -92,14 +92,35 @@ def find_artifact(spark: SparkSession, name: str, key: str, marker: str = "_COMP
     return None
 
 
+def _file_system(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, through the Hadoop file system of the session."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
+def find_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a pattern; none if its folder does not exist."""
+    fs, hpath = _file_system(spark, pattern)
+    return [status.getPath().toString() for status in fs.globStatus(hpath) or []]
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file that must not exist yet."""
+    fs, hpath = _file_system(spark, path)
+    fs.create(hpath, False).close()
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder; only for folders that the caller made itself."""
+    fs, hpath = _file_system(spark, path)
+    fs.delete(hpath, True)
+
+
 def cut_lineage(df):
     """Materialise ``df`` in the shared checkpoint folder and continue from the stored copy.
 

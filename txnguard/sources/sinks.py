@@ -1,4 +1,4 @@
-"""Writers: a new table, appends to a partitioned table, and streams into Parquet."""
+"""Writers: appends to a partitioned table, and streams into Parquet."""
 
 from __future__ import annotations
 
@@ -6,11 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 
-def parquet_write(df: DataFrame, path: str) -> None:
-    """Write a new table at ``path``; an existing path is an error, never replaced."""
-    df.write.mode("errorifexists").parquet(path)
-
-
 def parquet_append(df: DataFrame, path: str, partition_cols: list[str] | None = None) -> None:
     """Append to the table at ``path``, one folder per value of ``partition_cols``."""
     writer = df.write.mode("append")
