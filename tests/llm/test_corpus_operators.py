@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 import random
 import textwrap
+import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -21,9 +23,10 @@ from txnguard.llm.licenses import scan_licenses
 from txnguard.llm.near_dedup import near_duplicates
 from txnguard.llm.neighbours import nearest_neighbours
 from txnguard.llm.packing import concat_and_cut
-from txnguard.llm.rangecoder import BLOCK, decode_blocks, encode_blocks
+from txnguard.llm.rangecoder import BLOCK, decode_ids, encode_ids
 from txnguard.llm.substring_dedup import remove_repeated_passages
 from txnguard.llm.token_files import decode_token_files, write_token_files
+from txnguard.llm.tokens import TextEncoder, read_tokenizer
 from txnguard.llm.toxicity import fit_toxicity_chain
 from txnguard.llm.url_filters import filter_captures
 
@@ -42,7 +45,7 @@ def made_up_texts(seed: int = 5) -> list[tuple]:
         copy = text.split()
         copy[draw.randrange(len(copy))] = "changed"
         texts += [text, " ".join(copy)]
-    texts += [None, "", "  \n ", "a", "Ä b\x85c é\n\nd", "x" * 3000, "same " * 2000, "same " * 40]
+    texts += [None, "", "  \n ", "a", "Ä b\x85c é\n\nd", "a <|endoftext|> b", "x" * 3000, "same " * 2000, "same " * 40]
     draw.shuffle(texts)
     return [(i, text, "s", 1) for i, text in enumerate(texts)]
 
@@ -143,12 +146,22 @@ def test_packing_and_token_files(spark):
 
 def test_range_coder_round_trip():
     draw = np.random.default_rng(3)
-    for ids in (draw.integers(0, 65536, BLOCK + 7), draw.zipf(1.3, 9000) % 65536, np.zeros(BLOCK, int), np.zeros(0, int)):
-        blocks = encode_blocks(ids)
-        assert (decode_blocks(blocks, len(ids)) == ids).all()
-    damaged = encode_blocks(np.arange(500))
+    for ids in (draw.integers(0, 65536, BLOCK + 7), draw.zipf(1.3, 9000) % 65536, np.zeros(BLOCK, int), np.zeros(0, int),
+                np.tile(draw.integers(0, 65536, 70), 200)):
+        frequencies, blocks = encode_ids(ids)
+        assert (decode_ids(frequencies, blocks, len(ids)) == ids).all()
+    frequencies, damaged = encode_ids(np.arange(500))
     with pytest.raises(ValueError):
-        decode_blocks([damaged[0][:20] + bytes([damaged[0][20] ^ 1]) + damaged[0][21:]], 500)
+        decode_ids(frequencies, [damaged[0][:20] + bytes([damaged[0][20] ^ 1]) + damaged[0][21:]], 500)
+
+
+def test_range_coder_mixes_all_orders(sf001):
+    """Smaller than zlib, and smaller than plain id frequencies allow."""
+    texts = pq.read_table(f"{sf001}/documents.parquet", columns=["text"])["text"].to_pylist()
+    ids = np.frombuffer(b"".join(TextEncoder(read_tokenizer(TOKENIZER)).encode(texts)), "<u2")
+    frequencies, blocks = encode_ids(ids)
+    size, share = len(frequencies) + sum(map(len, blocks)), np.unique(ids, return_counts=True)[1] / len(ids)
+    assert size < len(zlib.compress(ids.tobytes(), 9)) and 8 * size < -(share * np.log2(share)).sum() * len(ids)
 
 
 def test_toxicity_on_held_out_rows(spark):

@@ -19,7 +19,6 @@ def test_pieces_give_the_ids_of_whole_texts():
     parts = [*" .,;:!?'\"-\n\t\xa0　abésZ9½ª中٣’“—_", "'s", "'ll", " .", "...", " word", " word,", "<|endoftext|>"]
     texts = [None, ""] + ["".join(draw.choices(parts, k=draw.randint(1, 40))) for _ in range(5000)]
     whole = Tokenizer.from_file(TOKENIZER)
-    whole.encode_special_tokens = True
     encoder = TextEncoder(read_tokenizer(TOKENIZER), remembered=500)
     for text, found in zip(texts, encoder.encode(texts)):
         assert np.frombuffer(found, f"<u{encoder.width}").tolist() == whole.encode(text or "", add_special_tokens=False).ids

@@ -3,9 +3,10 @@
 Ids are coded in blocks that know nothing of each other, so all blocks of an array are coded
 in step, one id of each at a time, with vector operations over the blocks.
 
-Each block predicts an id from the two ids before it and from the one before it: the id that
-last followed that context. How often either prediction held lately sets its share of the
-code range; the rest goes to frequencies of id classes (order 0) with even odds in a class.
+Three predictions are mixed into one distribution for every id. Order 0 is the frequency of
+each id in the whole array, which is stored with the blocks. Orders 1 and 2 name the id that
+last followed the one or two ids before, weighted by how often such a prediction has held in
+the block so far: for contexts met once, confirmed once, or confirmed more often.
 """
 
 from __future__ import annotations
@@ -15,136 +16,140 @@ import zlib
 import numpy as np
 
 BLOCK = 4096  # ids
-_SLOTS = 2048  # remembered contexts of each order
-_BITS, _WINDOW = np.uint64(16), np.uint64((1 << 48) - 1)
-_ONE, _LOW, _TOP = np.uint64(1 << 16), np.uint64(0xFFFF), np.uint64(1 << 32)
+_SLOTS = 1024  # remembered contexts of each order
+_WHOLE = 1 << 20  # parts that order 0 shares among the ids
+_MOST = 15 * _WHOLE  # parts that another order adds to its id at most
+_DIGIT, _LOW = np.uint64(32), np.uint64(0xFFFFFFFF)
+
+
+class _Frequencies:
+    """Order 0: ``share`` of ``_WHOLE`` parts for each id, beginning at ``start``."""
+
+    def __init__(self, counts: np.ndarray):
+        self.share = np.zeros(1 << 16, np.int64)
+        used = np.flatnonzero(counts)
+        if len(used):
+            self.share[used] = 1 + counts[used] * (_WHOLE - len(used)) // counts.sum()
+            self.share[counts.argmax()] += _WHOLE - self.share.sum()
+        self.start = np.cumsum(self.share) - self.share
 
 
 class _Model:
-    """The predictions of all blocks; encoder and decoder feed it the same ids."""
+    """The mixed predictions of all blocks; encoder and decoder feed it the same ids."""
 
     def __init__(self, blocks: int):
-        self.lane = np.arange(blocks)
-        self.after = np.zeros((2, blocks, _SLOTS), np.uint16)  # by the last two ids, by the last one
-        self.trust = np.full((2, blocks), 8192, np.int64)  # of 65,536
-        self.counts = np.ones((blocks, 256), np.int64)
-        self.before = np.zeros((2, blocks), np.int64)
+        self.lane = np.arange(2 * blocks).reshape(2, blocks)  # order 1, order 2
+        self.first_slot, self.first_place = self.lane * _SLOTS, self.lane * 4
+        # By order and block: the id that last followed each context, times 4, plus how well it is confirmed.
+        self.after = np.zeros(2 * blocks * _SLOTS, np.int32)
+        self.held = np.full(8 * blocks, _WHOLE)
+        self.failed = np.full(8 * blocks, 4)
+        self.context = np.zeros((2, blocks), np.int64)
         self.step = 0
 
     def predict(self) -> tuple[np.ndarray, np.ndarray]:
-        """The predicted id of either order, and where their shares of the range end."""
-        last, older = self.before
-        self.slot = (last * 40503 + older * 30011 >> 3) % _SLOTS, last * 40503 % _SLOTS
-        if self.step % 64 == 0:
-            whole = np.cumsum(self.counts, 1)
-            self.classes = np.zeros((len(self.lane), 257), np.int64)
-            self.classes[:, 1:] = whole * (65536 - 256) // whole[:, -1:] + np.arange(1, 257)
-        guess = np.stack([self.after[k, self.lane, self.slot[k]] for k in (0, 1)]).astype(np.int64)
-        first = np.clip(self.trust[0], 64, 60000)
-        second = first + np.maximum((65536 - first) * self.trust[1] >> 17, 32)
-        return guess, np.stack([first, second])
-
-    def learn(self, ids: np.ndarray, guess: np.ndarray) -> None:
-        for k in (0, 1):
-            self.trust[k] += ((guess[k] == ids) * 65536 - self.trust[k]) >> 5
-            self.after[k, self.lane, self.slot[k]] = ids
-        self.counts[self.lane, ids >> 8] += 24
-        self.before = np.stack([ids, self.before[0]])
+        """The id that orders 1 and 2 predict, and the parts that each adds to it."""
+        if self.step % 16 == 0:
+            self.parts = np.minimum(self.held // self.failed, _MOST)
         self.step += 1
-
-
-class _Range:
-    """Low end and size of every block's range, in a 48-bit window moved by 16 bits at a time."""
-
-    def __init__(self, blocks: int):
-        self.low, self.size = np.zeros(blocks, np.uint64), np.full(blocks, _WINDOW)
-
-    def narrow(self, at: np.ndarray, start: np.ndarray, share: np.ndarray):
-        """Take a part of the range, in 65,536ths, and yield the blocks that then move on by 16 bits."""
-        unit = self.size[at] >> _BITS
-        self.low[at] += unit * start.astype(np.uint64)
-        self.size[at] = unit * share.astype(np.uint64)
-        while True:
-            low, size = self.low[at], self.size[at]
-            settled = (low ^ (low + size)) < _TOP
-            small = ~settled & (size < _TOP)
-            at, low, size, small = (x[settled | small] for x in (at, low, size, small))
-            if not len(at):
-                return
-            size[small] = (~low[small] + np.uint64(1)) & (_TOP - np.uint64(1))
-            yield at
-            self.low[at], self.size[at] = low << _BITS & _WINDOW, size << _BITS
-
-
-def encode_blocks(ids: np.ndarray) -> list[bytes]:
-    """Code ``ids`` in blocks of ``BLOCK``; each starts with the CRC-32 of its ids."""
-    blocks = -(-len(ids) // BLOCK)
-    grid = np.zeros(blocks * BLOCK, np.int64)
+        self.slot = self.first_slot + (self.context & _SLOTS - 1)
+        entry = self.after[self.slot]
+        self.guess, self.sure = entry >> 2, entry & 3
+        self.place = self.first_place + self.sure
+        return self.guess, self.parts[self.place]
+
+    def learn(self, ids: np.ndarray) -> None:
+        right = self.guess == ids
+        self.held[self.place] += right * _WHOLE
+        self.failed[self.place] += ~right
+        self.after[self.slot] = ids * 4 + np.where(right, np.minimum(self.sure + 1, 3), 1)
+        mixed = ids * 40503 >> 4
+        self.context = np.stack([mixed, mixed + self.context[0] * 7])
+
+
+def _interval(frequency: _Frequencies, guess: np.ndarray, parts: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the mixed distribution has ``ids``: before them lie smaller ids with what is added to these."""
+    below, named = parts * (guess < ids), parts * (guess == ids)
+    return frequency.start[ids] + below[0] + below[1], frequency.share[ids] + named[0] + named[1]
+
+
+def encode_ids(ids: np.ndarray) -> tuple[bytes, list[bytes]]:
+    """The table of id frequencies, and ``ids`` in blocks of ``BLOCK`` that start with the CRC-32 of theirs."""
+    counts = np.bincount(ids, minlength=1 << 16)
+    frequency, blocks = _Frequencies(counts), -(-len(ids) // BLOCK)
+    grid = np.full(blocks * BLOCK, counts.argmax(), np.int64)
     grid[:len(ids)] = ids
-    grid = grid.reshape(blocks, BLOCK)
-    model, span = _Model(blocks), _Range(blocks)
-    out, used = np.zeros((blocks, 4 * BLOCK + 8), "<u2"), np.zeros(blocks, np.int64)
-
-    def put(at: np.ndarray, start: np.ndarray, share: np.ndarray) -> None:
-        for moved in span.narrow(at, start, share):
-            out[moved, used[moved]] = span.low[moved] >> _TOP_BITS
-            used[moved] += 1
-
-    for now in grid.T if blocks else ():
-        guess, ends = model.predict()
-        kind = np.where(now == guess[0], 0, np.where(now == guess[1], 1, 2))
-        bounds = np.stack([np.zeros_like(ends[0]), ends[0], ends[1], np.full_like(ends[0], 65536)])
-        put(model.lane, bounds[kind, model.lane], bounds[kind + 1, model.lane] - bounds[kind, model.lane])
-        new = np.flatnonzero(kind == 2)
-        group = now[new] >> 8
-        put(new, model.classes[new, group], model.classes[new, group + 1] - model.classes[new, group])
-        put(new, (now[new] & 255) << 8, np.full(len(new), 256))
-        model.learn(now, guess)
-    for shift in (32, 16, 0):
-        out[model.lane, used] = span.low >> np.uint64(shift) & _LOW
+    grid = np.ascontiguousarray(grid.reshape(blocks, BLOCK).T)
+    model, low, size = _Model(blocks), np.zeros(blocks, np.uint64), np.full(blocks, 2**64 - 1, np.uint64)
+    # Digits of 32 bits; a carry makes one larger until all are settled at the end.
+    digits, used = np.zeros((blocks, BLOCK + 4), np.uint64), np.ones(blocks, np.int64)
+    for now in grid if blocks else ():
+        guess, parts = model.predict()
+        start, share = _interval(frequency, guess, parts, now)
+        unit = size // (_WHOLE + (parts[0] + parts[1])).astype(np.uint64)
+        moved = low + unit * start.astype(np.uint64)
+        carry = np.flatnonzero(moved < low)
+        digits[carry, used[carry] - 1] += np.uint64(1)
+        low, size = moved, unit * share.astype(np.uint64)
+        small = np.flatnonzero(size <= _LOW)
+        digits[small, used[small]] = low[small] >> _DIGIT
+        used[small] += 1
+        low[small] <<= _DIGIT
+        size[small] <<= _DIGIT
+        model.learn(now)
+    for rest in (low >> _DIGIT, low & _LOW):
+        digits[np.arange(blocks), used] = rest
         used += 1
-    return [zlib.crc32(ids[k * BLOCK:(k + 1) * BLOCK].astype("<u4").tobytes()).to_bytes(4, "little") + out[k, :used[k]].tobytes()
-            for k in range(blocks)]
-
-
-_TOP_BITS = np.uint64(32)
-
-
-def decode_blocks(blocks: list[bytes], count: int) -> np.ndarray:
-    """The ``count`` ids of :func:`encode_blocks`; a block whose checksum differs raises ``ValueError``."""
-    size = max((len(x) for x in blocks), default=4) // 2 + 8
-    data = np.zeros((len(blocks), size), np.uint64)
+    for at in range(int(used.max(initial=1)) - 1, 0, -1):
+        digits[:, at - 1] += digits[:, at] >> _DIGIT
+    coded = digits.astype("<u4")
+    return zlib.compress(_split_bytes(counts)), [
+        _checksum(ids[k * BLOCK:(k + 1) * BLOCK]) + coded[k, 1:used[k]].tobytes() for k in range(blocks)]
+
+
+def decode_ids(table: bytes, blocks: list[bytes], count: int) -> np.ndarray:
+    """The ``count`` ids of :func:`encode_ids`; a block whose checksum differs raises ``ValueError``."""
+    frequency = _Frequencies(np.frombuffer(zlib.decompress(table), np.uint8).reshape(4, -1).T.copy().view("<u4")[:, 0].astype(np.int64))
+    owner = np.repeat(np.arange(1 << 16), frequency.share)
+    data = np.zeros((len(blocks), max(map(len, blocks), default=0) // 4 + 2), np.uint64)
     for k, block in enumerate(blocks):
-        data[k, :len(block) // 2 - 2] = np.frombuffer(block, "<u2", offset=4)
-    model, span = _Model(len(blocks)), _Range(len(blocks))
-    code = data[:, 0] << np.uint64(32) | data[:, 1] << np.uint64(16) | data[:, 2]
-    used, grid = np.full(len(blocks), 3), np.zeros((BLOCK, len(blocks)), np.int64)
-
-    def at_hand(at: np.ndarray) -> np.ndarray:
-        return np.minimum((code[at] - span.low[at]) // (span.size[at] >> _BITS), _LOW).astype(np.int64)
-
-    def take(at: np.ndarray, start: np.ndarray, share: np.ndarray) -> None:
-        for moved in span.narrow(at, start, share):
-            code[moved] = (code[moved] << _BITS & _WINDOW) | data[moved, np.minimum(used[moved], size - 1)]
-            used[moved] += 1
-
+        data[k, :len(block) // 4 - 1] = np.frombuffer(block[:len(block) // 4 * 4], "<u4", offset=4)
+    model, size = _Model(len(blocks)), np.full(len(blocks), 2**64 - 1, np.uint64)
+    code, used = data[:, 0] << _DIGIT | data[:, 1], np.full(len(blocks), 2)
+    grid = np.zeros((BLOCK, len(blocks)), np.int64)
     for step in range(BLOCK if blocks else 0):
-        guess, ends = model.predict()
-        place = at_hand(model.lane)
-        kind = (place >= ends[0]).astype(int) + (place >= ends[1])
-        bounds = np.stack([np.zeros_like(ends[0]), ends[0], ends[1], np.full_like(ends[0], 65536)])
-        take(model.lane, bounds[kind, model.lane], bounds[kind + 1, model.lane] - bounds[kind, model.lane])
-        now = np.where(kind == 0, guess[0], guess[1])
-        new = np.flatnonzero(kind == 2)
-        group = (model.classes[new, 1:] <= at_hand(new)[:, None]).sum(1)
-        take(new, model.classes[new, group], model.classes[new, group + 1] - model.classes[new, group])
-        rest = at_hand(new) >> 8
-        take(new, rest << 8, np.full(len(new), 256))
-        now[new] = group << 8 | rest
-        model.learn(now, guess)
+        guess, parts = model.predict()
+        whole = _WHOLE + (parts[0] + parts[1])
+        unit = size // whole.astype(np.uint64)
+        place = np.minimum(code // unit, (whole - 1).astype(np.uint64)).astype(np.int64)
+        # The id is a predicted one if the place lies in its interval; else leave out what was added before the place.
+        other, added = guess[::-1], parts[::-1]
+        begin = frequency.start[guess] + added * (other < guess)
+        past = place >= begin
+        inside = past & (place < begin + frequency.share[guess] + parts + added * (other == guess))
+        before = parts * past
+        rest = owner[np.clip(place - before[0] - before[1], 0, _WHOLE - 1)]
+        now = np.where(inside[0], guess[0], np.where(inside[1], guess[1], rest)).astype(np.int64)
+        start, share = _interval(frequency, guess, parts, now)
+        code -= unit * start.astype(np.uint64)
+        size = unit * share.astype(np.uint64)
+        small = np.flatnonzero(size <= _LOW)
+        code[small] = code[small] << _DIGIT | data[small, np.minimum(used[small], data.shape[1] - 1)]
+        size[small] <<= _DIGIT
+        used[small] += 1
+        model.learn(now)
         grid[step] = now
     ids = grid.T.reshape(-1)[:count]
     for k, block in enumerate(blocks):
-        if zlib.crc32(ids[k * BLOCK:(k + 1) * BLOCK].astype("<u4").tobytes()).to_bytes(4, "little") != block[:4]:
+        if _checksum(ids[k * BLOCK:(k + 1) * BLOCK]) != block[:4]:
             raise ValueError(f"block {k} is damaged")
     return ids
+
+
+def _split_bytes(counts: np.ndarray) -> bytes:
+    """All lowest bytes first, then all second ones and so on, which compresses better."""
+    return np.ascontiguousarray(counts.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes()
+
+
+def _checksum(ids: np.ndarray) -> bytes:
+    return zlib.crc32(ids.astype("<u4").tobytes()).to_bytes(4, "little")

@@ -22,8 +22,8 @@ class TextEncoder:
     between a letter and a punctuation mark, so a text's ids are those of its pieces (white
     space and what follows up to the next white space), joined, and a piece that ends in marks
     is its word and the marks. Texts repeat most pieces, which makes this several times faster
-    than encoding whole texts, with the same ids. Strings of special tokens count as ordinary
-    text. ``tokenizer`` is the content of a tokenizer JSON file.
+    than encoding whole texts, with the same ids. As in the library, strings of special tokens
+    give the special ids. ``tokenizer`` is the content of a tokenizer JSON file.
 
     At most twice ``remembered`` pieces are held: once so many are new, those not met since the
     last such moment are forgotten.
@@ -31,7 +31,6 @@ class TextEncoder:
 
     def __init__(self, tokenizer: str, remembered: int = 400_000):
         self._tokenizer = Tokenizer.from_str(tokenizer)
-        self._tokenizer.encode_special_tokens = True
         self._pieces = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+").findall
         self._known: dict[str, bytes] = {}
         self._earlier: dict[str, bytes] = {}
