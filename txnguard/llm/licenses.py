@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, functions as F
 
 from txnguard.llm.license_texts import EXAMPLES, RULES, SENTENCES
 
-_HINT = "(?i)licen[cs]e|permission|redistribut|copyright|unencumbered|disclaimed|contribut|advertising|attach|released"  # every known sentence holds one of these
+# Texts without any of these hold no known sentence, and are not searched; a given sentence without them adds a word.
+_HINTS = ["licence", "license", "permission", "redistribut", "copyright", "unencumbered", "disclaimed", "contribut", "advertising",
+          "attach", "released"]
 
 # Capitals mark ends in lower-cased text: S closes a sentence, L is an end that a sentence may run across.
 _STEPS = [
@@ -42,6 +45,13 @@ def _pattern(sentence: str) -> str:
     return found.removesuffix("[ L]").replace("[ L]S", "S")
 
 
+def _hints(sentences: Iterable[str]) -> str:
+    """Finds texts that may hold one of the sentences."""
+    words = [re.findall("[a-z0-9]+", sentence.lower()) for sentence in sentences]
+    more = {max(of, key=len) for of in words if not any(hint in word for hint in _HINTS for word in of)}
+    return f"(?i){'|'.join([*_HINTS, *sorted(more)])}"
+
+
 def scan_licenses(docs: DataFrame, sentences: dict[str, str] = SENTENCES, rules: dict[str, list[list[str]]] = RULES) -> DataFrame:
     """All columns of ``docs`` with ``license_sentences`` and ``licenses`` added.
 
@@ -62,7 +72,7 @@ def scan_licenses(docs: DataFrame, sentences: dict[str, str] = SENTENCES, rules:
         return F.coalesce(known[F.translate(found, "L", " ")], *gaps)
 
     rows = docs.select(*[x for x in docs.columns if x not in ("license_sentences", "licenses")], F.when(
-        F.col("text").rlike(_HINT), F.transform(every, name_of)).otherwise(none).alias("license_sentences"))
+        F.col("text").rlike(_hints(sentences.values())), F.transform(every, name_of)).otherwise(none).alias("license_sentences"))
     order = F.concat(F.lit("|"), F.array_join("license_sentences", "|"), F.lit("|"))
     order = F.regexp_replace(order, rf"\|(?:{'|'.join(EXAMPLES)})\|[^|]+(?=\|)", "")
     shown = [F.when(F.greatest(*[order.contains(f"|{'|'.join(rule)}|") for rule in of], F.lit(False)), F.lit(name))

@@ -76,7 +76,7 @@ def fit_toxicity_chain(labelled: DataFrame, categories: list[str], max_rows: int
     text or with a null label are left out. The models see the ``words`` words per category
     whose frequency differs most between its classes, and the squared ``penalty`` keeps
     the weights of rare ones small. Each threshold gives the best F1 on out-of-fold probabilities. A category with one
-    class only gets that class's certainty; without any usable row a ``ValueError`` is raised.
+    class only gets that class's certainty; without any usable row no document is called anything.
     """
     work = Workspace(labelled.sparkSession, "toxicity")
     drawn = work.store(labelled.where(F.col("text").isNotNull()).dropna(subset=categories)
@@ -120,6 +120,8 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 def _fit(inputs: np.ndarray, truth: np.ndarray, penalty: float) -> np.ndarray:
     """Logistic regression by Newton steps; the last weight is the intercept."""
+    if not len(truth):
+        return np.r_[np.zeros(inputs.shape[1]), -30.0]  # as good as never
     inputs = np.column_stack([inputs, np.ones(len(inputs))])
     ridge = np.full(inputs.shape[1], penalty * max(len(inputs), 1))
     ridge[-1] = 1e-3
@@ -164,7 +166,7 @@ def _telling_words(rows: DataFrame, categories: list[str], words: int) -> np.nda
 
     sizes = rows.agg(F.count("*").alias("n"), *[F.sum(x).alias(x) for x in categories]).first()
     if not sizes["n"]:
-        raise ValueError("no labelled rows to fit on")
+        return np.zeros(1, np.uint64)
     counts = (rows.mapInArrow(count, "word long, n long, " + ", ".join(f"`{x}` double" for x in categories))
               .groupBy("word").agg(F.sum("n").alias("n"), *[F.sum(x).alias(x) for x in categories]))
     chosen = {0}  # never empty

@@ -42,7 +42,8 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     found = (rows.where("host is not null and fetched_at is not null").select("host", "fetched_at").distinct()
              .select("host", "fetched_at", F.explode(domains).alias("d")).select("host", "fetched_at", "d.*")
              .join(intervals, "domain").where("fetched_at >= since and (until is null or fetched_at < until)")
-             .groupBy("host", "fetched_at").agg(F.max(F.struct("depth", "domain", "since", "action")).alias("e")))
+             .groupBy("host", "fetched_at").agg(F.max(F.struct("depth", "domain", "since", "action")).alias("entry"))
+             .select("host", "fetched_at", F.col("entry.domain").alias("listed_domain"), F.col("entry.since").alias("listed_since"),
+                     (F.col("entry.action") == "block").alias("blocked")))
     return (rows.join(found, ["host", "fetched_at"], "left")
-            .select(*[rows[x] for x in rows.columns], F.col("e.domain").alias("listed_domain"),
-                    F.col("e.since").alias("listed_since"), F.coalesce(F.col("e.action") == "block", F.lit(False)).alias("blocked")))
+            .select(*[rows[x] for x in rows.columns], "listed_domain", "listed_since", F.coalesce("blocked", F.lit(False)).alias("blocked")))
