@@ -225,12 +225,12 @@ def undersampled_model(spark: SparkSession, tables_dir: str) -> tuple[PipelineMo
     return PipelineModel.load(f"{path}/model"), path
 
 
-def _save_undersampled(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
+def _save_undersampled(spark: SparkSession, tables_dir: str, path: str, test_rows: int = 50000) -> DataFrame:
     t0 = time.time()
     model, counts = fit_undersampled_boosted(spark, tables_dir)
     train_seconds = time.time() - t0
     model.write().save(f"{path}/model")
-    test = sampling.sample_rows(_card_compact(spark, tables_dir, "card_holdout"), n=50000)
+    test = sampling.sample_rows(_card_compact(spark, tables_dir, "card_holdout"), n=test_rows)
     report = _test_report(model, test).withColumn("test_rows", F.lit(0))
     sizes = test.agg(F.count(F.lit(1)).alias("test_rows"))
     out = (report.drop("test_rows").crossJoin(sizes)
@@ -244,10 +244,10 @@ def _save_undersampled(spark: SparkSession, tables_dir: str, path: str) -> DataF
     return spark.createDataFrame([stored], out.schema)
 
 
-def train_compact_boosted_undersampled(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit the undersampled boosted model, test it on a seeded holdout sample, summarise."""
+def train_compact_boosted_undersampled(spark: SparkSession, tables_dir: str, test_rows: int = 50000) -> DataFrame:
+    """Fit the undersampled boosted model, test it on ``test_rows`` holdout rows drawn by a seed, summarise."""
     key = input_fingerprint(spark, [table_path(tables_dir, "card_transactions")], {"v": COMPACT_MODEL_VERSION})
-    return _save_undersampled(spark, tables_dir, new_artifact_dir(spark, "compact_boosted_undersampled", key))
+    return _save_undersampled(spark, tables_dir, new_artifact_dir(spark, "compact_boosted_undersampled", key), test_rows)
 
 
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
