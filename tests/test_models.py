@@ -63,9 +63,9 @@ def test_stop_round_rule():
     assert stop_round([0.5, 0.5, 0.5] + [0.1] * 30, 20) == (21, 1)
 
 
-def test_bundle_round_trip_scores_identically(spark, sf001):
-    out = card_models.model_bundle_roundtrip(spark, sf001)
-    assert out.count() == spark.read.parquet(f"{sf001}/card_holdout.parquet").count()
+def test_bundle_round_trip_scores_identically(spark, sf0001):
+    out = card_models.model_bundle_roundtrip(spark, sf0001)
+    assert out.count() == spark.read.parquet(f"{sf0001}/card_holdout.parquet").count()
     assert out.filter(~F.col("identical")).count() == 0
 
 
