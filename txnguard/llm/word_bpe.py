@@ -51,7 +51,7 @@ class WordBpe:
     write bytes as characters. The ids of about twice ``remembered`` pieces are held at most.
     """
 
-    def __init__(self, tokenizer: str, remembered: int = 600_000):
+    def __init__(self, tokenizer: str, remembered: int = 800_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         settings = json.loads(tokenizer)
         model, added = settings["model"], settings["added_tokens"]
