@@ -51,3 +51,9 @@ def utc_instant(text: Column) -> Column:
 def utc_now_text(pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """The query's start time in UTC, formatted; one value per query or micro-batch."""
     return F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), pattern)
+
+
+def wall_clock_seconds(ts: Column) -> Column:
+    """Seconds from 1970 to a timestamp_ntz as written: no zone, and every day has 24 hours."""
+    days = F.datediff(ts.cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
+    return days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
