@@ -15,10 +15,10 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from txnguard.llm import near_dedup, substring_dedup
+from txnguard.llm import decontaminate as decontaminate_module, near_dedup, substring_dedup
 from txnguard.llm.automaton import SuffixAutomaton
 from txnguard.llm.chat import rotate_perspectives
-from txnguard.llm.decontaminate import decontaminate
+from txnguard.llm.decontaminate import benchmark_grams, candidate_windows, decontaminate
 from txnguard.llm.license_texts import SENTENCES
 from txnguard.llm.licenses import scan_licenses
 from txnguard.llm.near_dedup import near_duplicates
@@ -127,6 +127,39 @@ def test_decontamination(spark):
     assert decontaminate(greek, spark.createDataFrame([(1, "ΟΔΟΣ")], "item_id long, text string")).first().n_hit == 1
 
 
+def test_decontamination_equals_plain_search(spark, monkeypatch):
+    draw = random.Random(11)
+    text = lambda low, high: " ".join(draw.choices("abcdefgh", k=draw.randint(low, high)))  # few words, so many chance hits
+    docs = {i: text(0, 60) for i in range(80)}
+    items = {f"i{i}": text(1, 14) for i in range(30)}
+    want = {}
+    for doc, words in ((doc, value.split()) for doc, value in docs.items()):
+        hit, named = set(), set()
+        for item, sought in ((item, value.split()) for item, value in items.items()):
+            n = min(5, len(sought))
+            windows = {tuple(sought[i:i + n]) for i in range(len(sought) - n + 1)}
+            for at in range(len(words) - n + 1):
+                if tuple(words[at:at + n]) in windows:
+                    hit |= set(range(at, at + n))
+                    named.add(item)
+        want[doc] = (len(words), len(hit), sorted(named), [w for i, w in enumerate(words) if i not in hit])
+    tables = [spark.createDataFrame(list(rows.items()), f"{name} {kind}, text string")
+              for rows, name, kind in ((docs, "doc_id", "long"), (items, "item_id", "string"))]
+    for limit in (decontaminate_module.BROADCAST_BYTES, 0):  # seeds broadcast, then shuffled
+        monkeypatch.setattr(decontaminate_module, "BROADCAST_BYTES", limit)
+        found = {r.doc_id: (r.n_words, r.n_hit, r.hit_items, r.clean_text.split()) for r in decontaminate(*tables, size=5).collect()}
+        assert found == want
+
+
+def test_short_items_bring_no_candidates_for_others(spark):
+    item = "the quick brown fox jumps over the lazy dog near a river bank"
+    docs = spark.createDataFrame([(1, item), (2, "the the the the the fox")], "key long, text string")
+    long_only, both = (benchmark_grams(spark.createDataFrame(rows, "item_id long, text string"))
+                       for rows in ([(1, item)], [(1, item), (2, "the")]))
+    before, after = ([(r.key, r.n) for r in candidate_windows(docs, grams).collect()] for grams in (long_only, both))
+    assert sorted(before) == sorted(x for x in after if x[1] == 10) and after.count((2, 1)) == 5 and (2, 10) not in after
+
+
 def test_packing_and_token_files(spark):
     rows = made_up_texts()
     docs, tokenizer = spark.createDataFrame(rows, DOCS), Tokenizer.from_file(TOKENIZER)

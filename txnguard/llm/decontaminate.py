@@ -2,8 +2,9 @@
 
 The benchmark's word windows form a hash set that every task gets. Documents are scanned at
 a stride: a window of ten words always holds a five-word seed that starts at every sixth
-word of the document, so a sixth of the positions finds every window. Candidates are then
-confirmed word by word.
+word of the document, so a sixth of the positions finds every window. Shorter windows have
+seeds of their own length, so one short item brings no candidates for the others. Only the
+documents with candidates are then confirmed word by word.
 """
 
 from __future__ import annotations
@@ -14,8 +15,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from txnguard.llm.workspace import Workspace
 
-#: Seeds of benchmark windows sent to every task as a hash set; more are joined by shuffling.
-BROADCAST_SEEDS = 1_000_000
+#: Estimated size of the benchmark seeds sent to every task as a hash set; more are joined by shuffling.
+BROADCAST_BYTES = 256 << 20
 
 _BREAKS = r"[\x00-\x2F:-@\[-`{-\x7F]"
 _WORD = r"[^\x00-\x2F:-@\[-`{-\x7F]+"
@@ -47,9 +48,17 @@ def _places(words: Column, size: Column | int, step: int = 1) -> Column:
     return F.when(last > 0, F.sequence(F.lit(1), last, F.lit(step))).otherwise(F.array().cast("array<int>"))
 
 
-def _seeds(words: Column, size: int, step: int) -> Column:
-    return F.transform(_places(words, size, step), lambda at: F.struct(
-        at.alias("place"), F.xxhash64(F.slice(words, at, size)).alias("seed")))
+def _stride(n):
+    """Words of a seed, and words between seeds of a document, for windows of ``n`` words."""
+    width = F.floor((n + 1) / 2).cast("int") if isinstance(n, Column) else (n + 1) // 2
+    return width, n - width + 1
+
+
+def _seeds(words: Column, n: int) -> Column:
+    """The seeds of a document by which its windows of ``n`` words are found."""
+    width, step = _stride(n)
+    return F.transform(_places(words, width, step), lambda at: F.struct(
+        at.alias("place"), F.xxhash64(F.lit(n), F.slice(words, at, width)).alias("seed")))
 
 
 def benchmark_grams(benchmark: DataFrame, size: int = 10) -> DataFrame:
@@ -65,6 +74,26 @@ def benchmark_grams(benchmark: DataFrame, size: int = 10) -> DataFrame:
     return grams.groupBy("n", "gram").agg(F.collect_set("item_id").alias("item_ids"))
 
 
+def candidate_windows(docs: DataFrame, grams: DataFrame) -> DataFrame:
+    """``key, at, n, gram, item_ids``: places in ``docs`` (``key, text``) that may hold a window of ``grams``.
+
+    No place that holds one is left out. A place is wrong only where half of a window fits.
+    """
+    size = F.length(F.array_join("gram", " ")) + F.length(F.array_join("item_ids", " ")) + 100
+    lengths = grams.groupBy("n").agg(F.sum(size * _stride(F.col("n"))[1]).alias("bytes")).collect()  # a row per length
+    width, step = _stride(F.col("n"))
+    seeds = grams.select("*", F.explode(F.sequence(F.lit(0), step - 1)).alias("ahead")).select(
+        F.xxhash64("n", F.transform(F.slice("gram", F.col("ahead") + 1, width), _folded)).alias("seed"), "*")
+    if sum(row["bytes"] for row in lengths) <= BROADCAST_BYTES:
+        seeds = F.broadcast(seeds)
+    none = F.array().cast("array<struct<place:int,seed:bigint>>")
+    # _folded() also folds letters beyond A-Z, which can only add candidates; it is much faster than translate().
+    scanned = docs.select("key", F.explode(_once(_words(_folded(F.col("text"))), lambda words: F.concat(
+        none, *[_seeds(words, row["n"]) for row in lengths]))).alias("s"))
+    return (scanned.select("key", "s.*").join(seeds, "seed").withColumn("at", F.col("place") - F.col("ahead"))
+            .where("at > 0").select("key", "at", "n", "gram", "item_ids"))
+
+
 def decontaminate(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
     """All columns of ``docs`` with ``n_words, n_hit, hit_items, contaminated`` and ``clean_text`` added.
 
@@ -78,32 +107,15 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> Data
     """
     work = Workspace(docs.sparkSession, "decontaminate")
     grams = work.store(benchmark_grams(benchmark, size), "grams")
-    shortest, total = grams.agg(F.min("n"), F.count("*")).first()
-    width = ((shortest or size) + 1) // 2
-    step = (shortest or size) - width + 1
-    # Of a window's seeds, the first that a document can start at a stride lies in its first `step` words.
-    seeds = grams.select("*", F.explode(F.sequence(F.lit(0), F.lit(step - 1))).alias("ahead")).select(
-        F.xxhash64(F.transform(F.slice("gram", F.col("ahead") + 1, width), _folded)).alias("seed"), "*")
-    if total * step <= BROADCAST_SEEDS:
-        seeds = F.broadcast(seeds)
-    added = ("n_words", "n_hit", "hit_items", "contaminated", "clean_text")
-    names = [x for x in docs.columns if x not in added]
     # Rows are told apart by id and text, so that copies of an id or missing ids do no harm.
-    keys = {"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)), "_version": F.xxhash64("text")}
+    key = F.struct(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("id"), F.xxhash64("text").alias("version")).alias("key")
+    hits = work.store(candidate_windows(docs.select(key, "text"), grams).groupBy("key").agg(
+        F.sort_array(F.collect_set(F.struct("at", "n", "gram", "item_ids"))).alias("hits")), "hits")
 
-    # _folded() also folds letters beyond A-Z, which can only add candidates; it is much faster than translate().
-    scanned = work.store(docs.select(
-        *[value.alias(name) for name, value in keys.items()],
-        _once(_words(_folded(F.col("text"))), lambda words: F.struct(
-            F.size(words).cast("long").alias("n_words"), _seeds(words, width, step).alias("seeds"))).alias("s"))
-        .select("_id", "_version", "s.*"), "scanned")
-    hits = (scanned.select("_id", "_version", F.explode("seeds").alias("s")).select("_id", "_version", "s.*")
-            .join(seeds, "seed").withColumn("at", F.col("place") - F.col("ahead")).where("at > 0")
-            .groupBy("_id", "_version").agg(F.sort_array(F.collect_set(F.struct("at", "n", "gram", "item_ids"))).alias("hits")))
-    found = scanned.select("_id", "_version", "n_words").distinct().join(hits, ["_id", "_version"], "left")
-
-    rows = (docs.select(F.struct(*names).alias("row"), *[value.alias(name) for name, value in keys.items()])
-            .join(found, ["_id", "_version"], "left"))
+    added = ("n_words", "n_hit", "hit_items", "contaminated", "clean_text")
+    names = [x for x in docs.columns if x not in added]
+    # The few documents with candidates are looked up, so texts are shuffled only where those are too many to broadcast.
+    rows = docs.select(F.struct(*names).alias("row"), key).join(hits, "key", "left")
     sure = rows.withColumn("hits", F.when(F.col("hits").isNotNull(), _once(
         normalised_words(F.col("row.text")),
         lambda words: F.filter("hits", lambda h: F.slice(words, h["at"], h["n"]) == h["gram"]))))
@@ -117,7 +129,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> Data
     kept = F.filter(pieces, lambda _, i: ~F.exists("spans", lambda s: (i + 1 >= s["start"]) & (i + 1 < s["stop"])))
     clean = F.concat(F.array_join(kept, ""), F.regexp_extract("row.text", f"{_BREAKS}*$", 0))
     return sure.select("row", F.struct(
-        "n_words",
+        F.coalesce(F.regexp_count("row.text", F.lit(_WORD)), F.lit(0)).cast("long").alias("n_words"),
         F.when(hit, covered).otherwise(F.lit(0)).cast("long").alias("n_hit"),
         F.when(hit, items).otherwise(F.array().cast("array<string>")).alias("hit_items"),
         hit.alias("contaminated"), F.when(hit, clean).otherwise(F.col("row.text")).alias("clean_text")).alias("added")
