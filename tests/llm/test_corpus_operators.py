@@ -10,6 +10,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from txnguard.llm.decontaminate import benchmark_grams, candidate_windows, decon
 from txnguard.llm.license_texts import SENTENCES
 from txnguard.llm.licenses import scan_licenses
 from txnguard.llm.near_dedup import near_duplicates
-from txnguard.llm.neighbours import nearest_neighbours
+from txnguard.llm.neighbours import Tree, closest, nearest_leaves, nearest_neighbours
 from txnguard.llm.packing import concat_and_cut
 from txnguard.llm.rangecoder import BLOCK, decode_ids, encode_ids
 from txnguard.llm.substring_dedup import remove_repeated_passages
@@ -229,6 +230,30 @@ def test_neighbours(spark):
     assert hits >= 0.9 * 300
 
 
+def test_few_leaves_are_searched_in_clustered_vectors(spark):
+    draw, rows = np.random.default_rng(6), 40_000
+    data = draw.normal(size=(400, 32))[draw.integers(0, 400, rows)] + draw.normal(size=(rows, 32)) * 0.3
+    queries = range(0, rows, 400)
+    near = {q: [i for i in np.argsort(np.linalg.norm(data - data[q], axis=1)) if i != q][:10] for q in queries}
+    table = pa.table({"vec_id": range(rows), "embedding": list(data)})
+    found = nearest_neighbours(spark.createDataFrame(table), F.col("vec_id") % 400 == 0, leaf_rows=32).collect()
+    assert sum(r.vec_id in near[r.query_id] for r in found) >= 0.9 * 10 * len(near)
+
+    sample = data[:20_000]
+    forest = [Tree(sample, 32, draw) for _ in range(10)]
+    sizes = [np.bincount(tree.leaf(data)) for tree in forest]
+    compared = sum(sizes[tree][leaf] for q in queries for tree, leaf in nearest_leaves(forest, sample, data[q], 10, 0.55))
+    assert compared < 0.1 * rows * len(near)
+
+
+def test_closest_measures_exactly():
+    data = np.array([[1.0, 0], [1, 0], [0, 1], [3, 4], [1e9, 1], [1e9, 2]])  # a tie and far outliers
+    asked, vectors, distance = closest(np.array([5, 4, 3, 2, 1, 0]), data, np.array([9, 0]), data[[2, 5]], 2)
+    assert (asked.tolist(), vectors.tolist()[:3], distance.tolist()[:3]) == ([9, 9, 0, 0], [3, 4, 1], [0.0, 2 ** 0.5, 1.0])
+    huge = np.array([[1e160, 0], [0, 0], [1, 0]])  # the square overflows
+    assert closest(np.arange(3), huge, np.array([2]), huge[[2]], 1)[1].tolist() == [1]
+
+
 def test_neighbours_of_the_usual_length(spark):
     for odd in range(4):  # whichever vector is drawn first
         rows = [(i, [1.0 + i] * (3 if i == odd else 2)) for i in range(4)]

@@ -1,8 +1,10 @@
 """Approximate nearest neighbours with a forest of random-projection trees.
 
 The trees are split on a bounded sample, and every vector is then dealt to its leaf in each
-tree. A query walks all trees through one priority queue, nearest margins first, and its
-candidates are reranked by exact distance where their leaf lies.
+tree. A query walks all trees through one priority queue, nearest margins first, until the
+hyperplanes it would have to cross lie too far away for near neighbours. So it sees few leaves
+where vectors form clusters and many where all lie equally far apart. Its candidates are
+reranked by exact distance where their leaf lies.
 """
 
 from __future__ import annotations
@@ -15,38 +17,39 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from txnguard.llm.arrowbatches import run_bounds, whole_runs
+from txnguard.llm.arrowbatches import run_bounds
 
 PIECE_ROWS = 20_000  # a leaf of more rows is searched in several tasks
+BLOCK_DISTANCES = 4_000_000  # distances estimated at once
 
 
 class Tree:
-    """Hyperplanes of one tree; a child below zero is a leaf."""
+    """Hyperplanes of one tree; a child below zero is a leaf, whose ``members`` are rows of the sample."""
 
     def __init__(self, sample: np.ndarray, leaf_rows: int, random: np.random.Generator):
         self.normals: list[np.ndarray] = []
         self.offsets: list[float] = []
         self.children: list[list[int]] = []
-        self.leaves = 0
-        self._split(sample, leaf_rows, random)
-
-    def _split(self, rows: np.ndarray, leaf_rows: int, random: np.random.Generator) -> int:
-        if len(rows) > leaf_rows:
-            a, b = rows[random.choice(len(rows), 2, replace=False)]
-            normal = a - b if (a != b).any() else random.normal(size=rows.shape[1])
-            normal = normal / np.linalg.norm(normal)
-            along = rows @ normal
+        self.members: list[np.ndarray] = []
+        self._split(sample, np.arange(len(sample)), leaf_rows, random)
+
+    def _split(self, sample: np.ndarray, at: np.ndarray, leaf_rows: int, random: np.random.Generator) -> int:
+        if len(at) > leaf_rows:
+            a, b = sample[random.choice(at, 2, replace=False)]
+            normal = (a - b) / np.linalg.norm(a - b)
+            along = sample[at] @ normal
             offset = float(np.median(along))
-            if (along < offset).any():
+            below = along < offset
+            if below.any():
                 node = len(self.normals)
                 self.normals.append(normal)
                 self.offsets.append(offset)
                 self.children.append([0, 0])
-                self.children[node] = [self._split(rows[along < offset], leaf_rows, random),
-                                       self._split(rows[along >= offset], leaf_rows, random)]
+                self.children[node] = [self._split(sample, at[below], leaf_rows, random),
+                                       self._split(sample, at[~below], leaf_rows, random)]
                 return node
-        self.leaves += 1
-        return -self.leaves
+        self.members.append(at)
+        return -len(self.members)
 
     def leaf(self, rows: np.ndarray) -> np.ndarray:
         """The leaf of each vector, from 0."""
@@ -62,14 +65,27 @@ class Tree:
         return found
 
 
-def nearest_leaves(forest: list[Tree], query: np.ndarray, visits: int) -> list[tuple[int, int]]:
-    """``visits`` leaves ``(tree, leaf)`` in order of the smallest margin by which the query misses them."""
+def nearest_leaves(forest: list[Tree], sample: np.ndarray, query: np.ndarray, k: int, reach: float) -> list[tuple[int, int]]:
+    """Leaves ``(tree, leaf)`` that may hold the ``k`` nearest vectors, smallest margins first.
+
+    The first leaves, one for each tree, give an upper estimate of the distance to the ``k``-th
+    neighbour. Along a hyperplane's normal, such a neighbour lies about that distance over the
+    root of the dimensions away; the walk ends at margins beyond ``reach`` times this.
+    """
     queue = [(0.0, tree, 0 if forest[tree].normals else -1) for tree in range(len(forest))]
     found: list[tuple[int, int]] = []
-    while queue and len(found) < visits:
+    seen, furthest = np.zeros(0, np.int64), math.inf
+    while queue:
         missed, tree, node = heapq.heappop(queue)
+        if missed > furthest:
+            break
         if node < 0:
             found.append((tree, -node - 1))
+            if furthest == math.inf:
+                seen = np.union1d(seen, forest[tree].members[-node - 1])
+                if len(found) >= len(forest) and len(seen) > k:
+                    distance = np.sort(np.linalg.norm(sample[seen] - query, axis=1))[k]  # the query may be in the sample
+                    furthest = reach * float(distance) / math.sqrt(len(query))
             continue
         margin = float(forest[tree].normals[node] @ query) - forest[tree].offsets[node]
         low, high = forest[tree].children[node]
@@ -79,7 +95,29 @@ def nearest_leaves(forest: list[Tree], query: np.ndarray, visits: int) -> list[t
     return found
 
 
-def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, trees: int = 10, visits: int = 500,
+def closest(ids: np.ndarray, data: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """``query_id, vec_id, distance`` of the ``k`` rows of ``data`` closest to each query, itself left out.
+
+    A matrix product leaves out what is surely too far; the rest is measured exactly.
+    """
+    with np.errstate(over="ignore", invalid="ignore"):
+        lengths, own = (data ** 2).sum(1), (queries ** 2).sum(1)
+        rough = lengths + own[:, None] - 2 * queries @ data.T
+    if not np.isfinite(rough).all():  # squares of huge entries overflow: measure everything
+        rough = np.zeros_like(rough)
+    last = min(k, len(ids) - 1)  # one more than k, for the query itself
+    limit = np.partition(rough, last, axis=1)[:, last] + 1e-9 * (lengths.max() + own)
+    query, at = np.nonzero(~(rough > limit[:, None]))
+    other = ids[at] != query_ids[query]
+    query, at = query[other], at[other]
+    distance = np.sqrt(((data[at] - queries[query]) ** 2).sum(1))
+    order = np.lexsort((ids[at], distance, query))
+    query, at, distance = query[order], at[order], distance[order]
+    first = np.arange(len(query)) - np.searchsorted(query, query) < k
+    return query_ids[query[first]], ids[at[first]], distance[first]
+
+
+def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, trees: int = 10, reach: float = 0.55,
                        sample_rows: int = 20_000, leaf_rows: int = 64) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` nearest vectors found for each row where ``is_query`` holds.
 
@@ -89,7 +127,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, trees:
     vectors, those with null or non-finite components and those of another length than the
     most frequent one take no part. Of equal vectors only the ``k + 1`` smallest ids are
     indexed, since no other can be a result. The forest is split on ``sample_rows`` vectors
-    drawn by a hash of the id; all vectors are indexed. No usable vector gives no rows.
+    drawn by a hash of the id; all vectors are indexed. Leaves grow with the table once it
+    exceeds the sample, so raise ``sample_rows`` as far as one machine's memory allows. A larger
+    ``reach`` finds more neighbours and visits more leaves. No usable vector gives no rows.
     """
     spark = vectors.sparkSession
     value = F.transform("embedding", lambda x: x.cast("double"))
@@ -103,10 +143,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, trees:
     result = "query_id long, rank int, vec_id long, score double"
     if not len(sample):
         return spark.createDataFrame([], result)
-    points, random = np.array(sample["v"].to_pylist()), np.random.default_rng(42)
+    points, random = np.unique(np.array(sample["v"].to_pylist()), axis=0), np.random.default_rng(42)
     forest = [Tree(points, leaf_rows, random) for _ in range(trees)]
     pieces = math.ceil(rows.count() * leaf_rows / len(points) / PIECE_ROWS)
-    first = np.cumsum([0, *[tree.leaves for tree in forest]])
+    first = np.cumsum([0, *[len(tree.members) for tree in forest]])
 
     def read(batch: pa.RecordBatch) -> np.ndarray:
         return batch.column("v").flatten().to_numpy().reshape(-1, width)
@@ -123,31 +163,38 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, trees:
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, query in enumerate(read(batch)):
-                leaves = np.array([first[tree] + leaf for tree, leaf in nearest_leaves(forest, query, visits)])
+                leaves = np.array([first[tree] + leaf for tree, leaf in nearest_leaves(forest, points, query, k, reach)])
                 place = (leaves[:, None] * pieces + np.arange(pieces)).ravel()
                 same = pa.array(np.full(len(place), at))
                 yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(np.ones(len(place), bool)), batch.column("vec_id").take(same),
                                                   batch.column("v").take(same)], names=["place", "asks", "vec_id", "v"])
 
     def rerank(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_runs(batches, "place"):
-            bounds, asks = run_bounds(table["place"].to_numpy()), table["asks"].to_numpy()
-            ids, data = table["vec_id"].to_numpy(), table["v"].combine_chunks().flatten().to_numpy().reshape(-1, width)
+        """The vectors of a place come before its queries, which are answered batch by batch."""
+        current, held_ids, held = None, [], []
+        for batch in batches:
+            places, asks, ids = (batch.column(name).to_numpy(zero_copy_only=False) for name in ("place", "asks", "vec_id"))
+            data, bounds = read(batch), run_bounds(2 * places + asks)
             for a, b in zip(bounds[:-1], bounds[1:]):
-                held = a + np.flatnonzero(~asks[a:b])
-                for query in a + np.flatnonzero(asks[a:b]):
-                    others = held[ids[held] != ids[query]]
-                    score = np.sqrt(((data[others] - data[query]) ** 2).sum(1))
-                    best = np.lexsort((ids[others], score))[:k]
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(best), ids[query])), pa.array(ids[others][best]),
-                                                      pa.array(score[best])], names=["query_id", "vec_id", "score"])
+                if places[a] != current:
+                    current, held_ids, held = places[a], [], []
+                if not asks[a]:
+                    held_ids.append(ids[a:b])
+                    held.append(data[a:b])
+                elif held:
+                    held_ids, held = [np.concatenate(held_ids)], [np.concatenate(held)]
+                    step = max(1, BLOCK_DISTANCES // len(held[0]))
+                    for start in range(a, b, step):
+                        part = slice(start, min(b, start + step))
+                        yield pa.RecordBatch.from_arrays([pa.array(x) for x in closest(held_ids[0], held[0], ids[part], data[part], k)],
+                                                         names=["query_id", "vec_id", "score"])
 
     schema = "place long, asks boolean, vec_id long, v array<double>"
     alike = F.row_number().over(Window.partitionBy("v").orderBy("vec_id"))
     indexed = (rows.select("vec_id", "v").withColumn("n", alike).where(F.col("n") <= k + 1).drop("n")
                .mapInArrow(index, schema))
     asked = rows.where("asked").select("vec_id", "v").mapInArrow(ask, schema)
-    found = (indexed.union(asked).repartition("place").sortWithinPartitions("place")
+    found = (indexed.union(asked).repartition("place").sortWithinPartitions("place", "asks")
              .mapInArrow(rerank, "query_id long, vec_id long, score double").distinct())
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
