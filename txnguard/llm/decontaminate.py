@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from txnguard.llm.workspace import Workspace
 
-#: Estimated size of the benchmark seeds sent to every task as a hash set; more are joined by shuffling.
-BROADCAST_BYTES = 256 << 20
+#: Estimated size up to which benchmark seeds, and the places to confirm, are sent to every task.
+#: Beyond it they are joined by shuffling.
+BROADCAST_BYTES = 64 << 20
 
 _BREAKS = r"[\x00-\x2F:-@\[-`{-\x7F]"
 _WORD = r"[^\x00-\x2F:-@\[-`{-\x7F]+"
@@ -29,7 +30,7 @@ def normalised_words(text: Column) -> Column:
 
 
 def _words(text: Column) -> Column:
-    return F.filter(F.split(F.coalesce(text, F.lit("")), f"{_BREAKS}+"), lambda word: word != "")
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), f"{_BREAKS}+"), "")
 
 
 def _folded(text: Column) -> Column:
@@ -88,7 +89,8 @@ def candidate_windows(docs: DataFrame, grams: DataFrame) -> DataFrame:
         seeds = F.broadcast(seeds)
     none = F.array().cast("array<struct<place:int,seed:bigint>>")
     # _folded() also folds letters beyond A-Z, which can only add candidates; it is much faster than translate().
-    scanned = docs.select("key", F.explode(_once(_words(_folded(F.col("text"))), lambda words: F.concat(
+    # An outer explode, as a plain one would split every text twice to leave out rows without seeds.
+    scanned = docs.select("key", F.explode_outer(_once(_words(_folded(F.col("text"))), lambda words: F.concat(
         none, *[_seeds(words, row["n"]) for row in lengths]))).alias("s"))
     return (scanned.select("key", "s.*").join(seeds, "seed").withColumn("at", F.col("place") - F.col("ahead"))
             .where("at > 0").select("key", "at", "n", "gram", "item_ids"))
@@ -115,6 +117,8 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> Data
     added = ("n_words", "n_hit", "hit_items", "contaminated", "clean_text")
     names = [x for x in docs.columns if x not in added]
     # The few documents with candidates are looked up, so texts are shuffled only where those are too many to broadcast.
+    if (hits.agg(F.sum(F.length(F.col("hits").cast("string")))).first()[0] or 0) <= BROADCAST_BYTES:
+        hits = F.broadcast(hits)
     rows = docs.select(F.struct(*names).alias("row"), key).join(hits, "key", "left")
     sure = rows.withColumn("hits", F.when(F.col("hits").isNotNull(), _once(
         normalised_words(F.col("row.text")),
@@ -129,7 +133,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> Data
     kept = F.filter(pieces, lambda _, i: ~F.exists("spans", lambda s: (i + 1 >= s["start"]) & (i + 1 < s["stop"])))
     clean = F.concat(F.array_join(kept, ""), F.regexp_extract("row.text", f"{_BREAKS}*$", 0))
     return sure.select("row", F.struct(
-        F.coalesce(F.regexp_count("row.text", F.lit(_WORD)), F.lit(0)).cast("long").alias("n_words"),
+        F.size(_words(F.col("row.text"))).cast("long").alias("n_words"),
         F.when(hit, covered).otherwise(F.lit(0)).cast("long").alias("n_hit"),
         F.when(hit, items).otherwise(F.array().cast("array<string>")).alias("hit_items"),
         hit.alias("contaminated"), F.when(hit, clean).otherwise(F.col("row.text")).alias("clean_text")).alias("added")
