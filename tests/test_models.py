@@ -169,6 +169,11 @@ def test_rows_are_spread_by_content(spark):
     assert dealt[0] == dealt[1] and {r.part for r in dealt[0]} == {0, 1, 2, 3}
 
 
+def test_tasks_grow_slowly_with_the_rows(spark):
+    """Each task of a tree fit shuffles the sums of all nodes."""
+    assert spread(spark.range(400_000)).rdd.getNumPartitions() <= 12
+
+
 def test_compact_forest_leaves_out_incomplete_events(spark, odd):
     from txnguard.plans.compact_models import train_compact_forest
     row = train_compact_forest(spark, odd).first()
