@@ -174,6 +174,17 @@ def test_tasks_grow_slowly_with_the_rows(spark):
     assert spread(spark.range(400_000)).rdd.getNumPartitions() <= 12
 
 
+def test_compact_boosting_deals_rows_anew(spark, sf0001, monkeypatch):
+    """The tasks of a fit, and so what they report for every tree, don't follow from the files of the input."""
+    from txnguard.plans import compact_models
+    seen = []
+    fit = compact_models.GBTClassifier.fit
+    monkeypatch.setattr(compact_models.GBTClassifier, "fit", lambda self, df: seen.append(df.rdd.getNumPartitions()) or fit(self, df))
+    events = compact_models._labelled_events(spark, sf0001).withColumn("weight", F.lit(1.0)).repartition(40)
+    compact_models._boosted_pipeline(events, {"maxIter": 1, "maxDepth": 2}, "weight")
+    assert seen == [1]
+
+
 def test_compact_forest_leaves_out_incomplete_events(spark, odd):
     from txnguard.plans.compact_models import train_compact_forest
     row = train_compact_forest(spark, odd).first()

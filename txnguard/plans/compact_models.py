@@ -25,7 +25,7 @@ from txnguard.operators.encoding import (
     FEATURES, all_finite, as_arrays, compact_feature_names, fit_compact_preprocessor, one_hot_stages,
 )
 from txnguard.operators.metrics import confusion_counts, curve_areas, rates
-from txnguard.operators.training import fraud_probability, without_summary
+from txnguard.operators.training import fraud_probability, spread, without_summary
 from txnguard.plans.compact_data import read_events
 from txnguard.schemas import CARD_TRANSACTION
 from txnguard.session import cut_lineage, find_artifact, new_artifact_dir, run_dir
@@ -35,7 +35,7 @@ from txnguard.sources.tables import load_dataset, read_table, table_path
 log = logging.getLogger("txnguard")
 
 LABEL = "label"
-COMPACT_MODEL_VERSION = 2
+COMPACT_MODEL_VERSION = 3
 # Boosted presets: nested events, and the undersampled card file.
 EVENTS_BOOSTED = {"maxIter": 100, "maxDepth": 6, "stepSize": 0.1, "subsamplingRate": 0.8,
                   "featureSubsetStrategy": "0.8", "seed": 42}
@@ -117,7 +117,7 @@ def train_compact_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _boosted_pipeline(train: DataFrame, params: dict, weight: str) -> PipelineModel:
     pre = fit_compact_preprocessor(train)
     gbt = GBTClassifier(featuresCol=FEATURES, labelCol=LABEL, weightCol=weight, **params)
-    model = gbt.fit(pre.transform(train).withColumn(LABEL, F.col(LABEL).cast("double")))
+    model = gbt.fit(spread(pre.transform(train).select(FEATURES, F.col(LABEL).cast("double").alias(LABEL), weight)))
     return PipelineModel(stages=[*pre.stages, model])
 
 
