@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from txnguard.operators.encoding import FEATURES, card_feature_names, fit_card_preprocessor, vector_finite
 from txnguard.operators.card_features import add_card_features
 from txnguard.operators.metrics import curve_areas
+from txnguard.operators.binned_trees import find_bins
 from txnguard.operators.boosting import fit_boosted_early_stop, stop_round
 from txnguard.operators.training import spread
 from txnguard.plans import card_models, card_reports
@@ -185,6 +186,16 @@ def test_compact_boosting_deals_rows_anew(spark, sf0001, monkeypatch):
     assert seen == [1]
 
 
+def test_rare_values_and_shared_columns_can_be_split(spark):
+    """One row in 2,000 has the second slot, which shares its column of codes with the first."""
+    rows = spark.range(2000).select(array_to_vector(F.array(*(F.when(c, 1.0).otherwise(0.0) for c in (F.col("id") % 3 == 0, F.col("id") == 7))))
+                                    .alias("features"), (F.col("id") == 7).cast("int").alias("y"))
+    bins = find_bins(rows, "features")
+    assert bins.group.tolist() == [0, 0]
+    found = fit_boosted_early_stop(rows, rows, "features", "y", None, max_rounds=1, maxDepth=1).model
+    assert found.trees[0].toDebugString.count("feature 1") == 2 and found.featureImportances.toArray().tolist() == [0, 1]
+
+
 def test_compact_forest_leaves_out_incomplete_events(spark, odd):
     from txnguard.plans.compact_models import train_compact_forest
     row = train_compact_forest(spark, odd).first()
