@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from txnguard.operators.encoding import FEATURES, card_feature_names, fit_card_preprocessor, vector_finite
 from txnguard.operators.card_features import add_card_features
 from txnguard.operators.metrics import curve_areas
+from txnguard.operators import binned_trees, boosting
 from txnguard.operators.binned_trees import find_bins
-from txnguard.operators.boosting import fit_boosted_early_stop, stop_round
+from txnguard.operators.boosting import fit_boosted_early_stop, pr_areas, stop_round
 from txnguard.operators.training import spread
 from txnguard.plans import card_models, card_reports
 
@@ -150,6 +151,41 @@ def test_boosting_equals_plain_newton_boosting(spark):
         assert got[tuple(a)] == pytest.approx(1 / (1 + np.exp(-odds)), abs=1e-9)
 
 
+@pytest.mark.parametrize("rows_per_range", [40, 10_000])
+def test_areas_by_round_equal_the_curve(spark, monkeypatch, rows_per_range):
+    """Scores with ties, in one range and in several."""
+    draw = np.random.default_rng(5)
+    y = (draw.random(300) < 0.2).astype(float)
+    scores = np.stack([np.round(y + draw.normal(0, s, 300), d) + 0.0 for s, d in ((0.5, 1), (1.0, 6), (3.0, 0))])
+    monkeypatch.setattr(boosting, "ROWS_PER_RANGE", rows_per_range)
+    found = pr_areas(spark.sparkContext.parallelize([(y[a:a + 100], scores[:, a:a + 100]) for a in (0, 100, 200)], 3), 3, 300)
+    rows = spark.createDataFrame([(int(a), *map(float, b)) for a, b in zip(y, scores.T)], "y int, s0 double, s1 double, s2 double")
+    want = {r.model: r.pr_auc for r in curve_areas(rows, {f"s{k}": f"s{k}" for k in range(3)}, "y").collect()}
+    assert found == pytest.approx([want[f"s{k}"] for k in range(3)], abs=1e-12)
+
+
+def test_a_tree_needs_one_small_job_a_level(spark, monkeypatch):
+    """With few rows there is no shuffle; with more blocks the sums are shuffled, and the tree is the same."""
+    draw = np.random.default_rng(6)
+    x = draw.integers(0, 9, (400, 3)).astype(float)
+    rows = spark.createDataFrame([(a.tolist(), float(a.sum() > 14)) for a in x], "v array<double>, y double") \
+        .select(array_to_vector("v").alias("features"), "y", F.lit(1.0).alias("w")).repartition(6).checkpoint()
+    bins = find_bins(rows, "features")
+    trees, stages = [], []
+    for rows_per_block in (binned_trees.ROWS_PER_BLOCK, 50):
+        monkeypatch.setattr(binned_trees, "ROWS_PER_BLOCK", rows_per_block)
+        blocks = binned_trees.blocks(rows, "features", bins, ["y", "w"]).persist()
+        blocks.count()
+        group = f"growing-{rows_per_block}"
+        spark.sparkContext.setJobGroup(group, group)
+        trees.append(binned_trees.grow(blocks, bins, 3))
+        tracker = spark.sparkContext.statusTracker()
+        stages.append([len(tracker.getJobInfo(j).stageIds) for j in tracker.getJobIdsForGroup(group)])
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert stages == [[1, 1, 1], [2, 2, 2]]
+    assert trees[0].levels == trees[1].levels and len(trees[0].levels) == 3
+
+
 def test_early_stopping_does_not_depend_on_storing(spark, sf0001):
     """Nor on the number of partitions that the rows come in."""
     from txnguard.operators import sampling
