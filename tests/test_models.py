@@ -5,13 +5,14 @@ from __future__ import annotations
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from txnguard.operators.encoding import FEATURES, card_feature_names, fit_card_preprocessor, vector_finite
 from txnguard.operators.card_features import add_card_features
 from txnguard.operators.metrics import curve_areas
 from txnguard.operators import binned_trees, boosting
-from txnguard.operators.binned_trees import find_bins
+from txnguard.operators.binned_trees import Bins, Split, Tree, find_bins
 from txnguard.operators.boosting import fit_boosted_early_stop, pr_areas, stop_round
 from txnguard.operators.training import spread
 from txnguard.plans import card_models, card_reports
@@ -186,6 +187,20 @@ def test_a_tree_needs_one_small_job_a_level(spark, monkeypatch):
     assert trees[0].levels == trees[1].levels and len(trees[0].levels) == 3
 
 
+def test_a_tree_becomes_a_model_with_few_calls(spark, monkeypatch):
+    """Each call to the JVM takes time, and boosting builds thousands of nodes."""
+    sums = [(float(k), 2.0, 3) for k in range(32)]
+    levels = [{at: Split(0, at, 1.0, sums[2 * at], sums[2 * at + 1]) for at in range(2 ** level)} for level in range(4)]
+    bins = Bins([np.arange(20.0)], np.array([0]), np.array([0]), np.array([1]), np.array([22]))
+    calls, client = [], spark.sparkContext._gateway._gateway_client
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda command, *a, **k: calls.append(command[0]) or send(command, *a, **k))
+    model = binned_trees.as_model(Tree((1.0, 2.0, 3), levels), bins, "features")
+    made = len([call for call in calls if call != "m"])  # without the notes on objects that are no longer used
+    assert model.numNodes == 31 and made < 8 * 31
+    assert [model.predict(Vectors.dense([x])) for x in (-1.0, 99.0)] == [0.0, 7.5]
+
+
 def test_early_stopping_does_not_depend_on_storing(spark, sf0001):
     """Nor on the number of partitions that the rows come in."""
     from txnguard.operators import sampling
