@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from txnguard.operators.metrics import curve_areas
 from txnguard.operators import binned_trees, boosting
 from txnguard.operators.binned_trees import Bins, Split, Tree, find_bins
 from txnguard.operators.boosting import fit_boosted_early_stop, pr_areas, stop_round
-from txnguard.operators.training import spread
+from txnguard.operators.training import fit_forest, spread
 from txnguard.plans import card_models, card_reports
 
 
@@ -201,6 +202,18 @@ def test_a_tree_becomes_a_model_with_few_calls(spark, monkeypatch):
     assert [model.predict(Vectors.dense([x])) for x in (-1.0, 99.0)] == [0.0, 7.5]
 
 
+def test_a_forest_keeps_the_nodes_of_its_rows(spark, monkeypatch):
+    """The trees are those of a forest that looks the nodes up again on every level."""
+    draw = np.random.default_rng(7)
+    rows = spark.createDataFrame([(a.tolist(), int(a.sum() > 14)) for a in draw.integers(0, 9, (300, 3)).astype(float)], "v array<double>, y int") \
+        .select(array_to_vector("v").alias("features"), "y")
+    kept, fit = [], RandomForestClassifier.fit
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda self, df: kept.append(self.getCacheNodeIds()) or fit(self, df))
+    a, b = (fit_forest(rows, "features", "y", None, numTrees=5, maxDepth=4, **how) for how in ({}, {"cacheNodeIds": False}))
+    assert kept == [True, False]
+    assert a.toDebugString.split("\n")[1:] == b.toDebugString.split("\n")[1:]
+
+
 def test_early_stopping_does_not_depend_on_storing(spark, sf0001):
     """Nor on the number of partitions that the rows come in."""
     from txnguard.operators import sampling
