@@ -199,6 +199,14 @@ def test_range_coder_mixes_all_orders(sf001):
     assert size < len(zlib.compress(ids.tobytes(), 9)) and 8 * size < -(share * np.log2(share)).sum() * len(ids)
 
 
+def test_range_coder_knows_contexts_of_other_blocks():
+    """Made-up ids: a passage that stands once in each block costs little in all of them."""
+    draw = np.random.default_rng(5)
+    alone, passage = draw.integers(0, 65536, (40, BLOCK // 2)), draw.integers(0, 65536, BLOCK // 2)
+    sizes = [sum(map(len, encode_ids(ids.reshape(-1))[1])) for ids in (alone, np.concatenate([alone, np.tile(passage, (40, 1))], 1))]
+    assert sizes[1] < 1.2 * sizes[0]
+
+
 def test_toxicity_on_held_out_rows(spark):
     # Made-up texts: "rotten" and "vile" stand for insults.
     draw, words = random.Random(2), [f"w{i}" for i in range(200)]

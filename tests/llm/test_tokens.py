@@ -22,3 +22,18 @@ def test_pieces_give_the_ids_of_whole_texts():
     encoder = TextEncoder(read_tokenizer(TOKENIZER), remembered=500)
     for text, found in zip(texts, encoder.encode(texts)):
         assert np.frombuffer(found, f"<u{encoder.width}").tolist() == whole.encode(text or "", add_special_tokens=False).ids
+
+
+def test_new_pieces_are_encoded_together():
+    """Made-up words: as many calls of the tokenizer as pieces would take most of the time."""
+    encoder, whole, seen = TextEncoder(read_tokenizer(TOKENIZER)), Tokenizer.from_file(TOKENIZER), []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            seen.extend(texts)
+            return whole.encode_batch_fast(texts, **options)
+
+    encoder._tokenizer = Counted()
+    text = "".join(f" wörd{i} <|endoftext|>\n{i}x," for i in range(300))
+    assert np.frombuffer(encoder.encode([text])[0], "<u2").tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert len(seen) < 10

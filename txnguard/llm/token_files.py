@@ -1,7 +1,7 @@
 """Compressed files of token ids in document order.
 
 A file is a Parquet table of chunks. A chunk holds whole documents as range-coded blocks,
-each with its own checksum, and the id frequencies that its blocks start from. Chunks are
+each with its own checksum, and the tables of predictions that its blocks share. Chunks are
 decoded on their own, and a damaged block is noticed.
 """
 
@@ -19,8 +19,8 @@ from txnguard.llm.rangecoder import decode_ids, encode_ids
 from txnguard.llm.tokens import read_tokenizer, shared_encoder
 from txnguard.llm.workspace import Workspace
 
-CHUNK_BYTES = 8 << 20  # text of a chunk; a longer document is a chunk of its own
-_CHUNK = "part int, place long, doc_ids array<long>, counts array<long>, frequencies binary, blocks array<binary>"
+CHUNK_BYTES = 4 << 20  # text of a chunk; a longer document is a chunk of its own
+_CHUNK = "part int, place long, doc_ids array<long>, counts array<long>, tables binary, blocks array<binary>"
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int = 2) -> DataFrame:
@@ -40,13 +40,13 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int = 2) ->
         for batch in text_slices(batches, "text", CHUNK_BYTES):
             found = [x + end for x in encoder.encode(batch.column("text").to_pylist())]
             ids = np.frombuffer(b"".join(found), "<u2")
-            frequencies, blocks = encode_ids(ids)
+            tables, blocks = encode_ids(ids)
             row = {"part": part, "place": place, "doc_ids": batch.column("doc_id").to_pylist(),
-                   "counts": [len(x) // 2 for x in found], "frequencies": frequencies, "blocks": blocks}
+                   "counts": [len(x) // 2 for x in found], "tables": tables, "blocks": blocks}
             place += len(ids)
             yield pa.RecordBatch.from_pylist([row], pa.schema([
                 ("part", pa.int32()), ("place", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
-                ("counts", pa.list_(pa.int64())), ("frequencies", pa.binary()), ("blocks", pa.list_(pa.binary()))]))
+                ("counts", pa.list_(pa.int64())), ("tables", pa.binary()), ("blocks", pa.list_(pa.binary()))]))
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
@@ -66,7 +66,7 @@ def decode_token_files(chunks: DataFrame) -> DataFrame:
         for batch in batches:
             for row in range(batch.num_rows):
                 counts = np.array(batch.column("counts")[row].as_py(), np.int64)
-                coded = batch.column("frequencies")[row].as_py(), batch.column("blocks")[row].as_py()
+                coded = batch.column("tables")[row].as_py(), batch.column("blocks")[row].as_py()
                 ids = decode_ids(*coded, int(counts.sum())).astype("<u4")
                 ends = np.cumsum(counts)
                 yield pa.RecordBatch.from_arrays(
@@ -76,5 +76,5 @@ def decode_token_files(chunks: DataFrame) -> DataFrame:
 
     # One row per partition that wrote: small enough to send to every task at any corpus size.
     return (chunks.join(F.broadcast(base), "part")
-            .select((F.col("base") + F.col("place")).alias("first"), "doc_ids", "counts", "frequencies", "blocks")
+            .select((F.col("base") + F.col("place")).alias("first"), "doc_ids", "counts", "tables", "blocks")
             .mapInArrow(decode, "doc_id long, start long, n_tokens long, token_ids binary"))
